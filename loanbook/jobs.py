@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanbook.operators import curation
 from loanbook.operators.measures import loan_month_measures as _measures
@@ -299,7 +300,8 @@ def upsert_tape_deliveries(spark: SparkSession, book_dir: str) -> DataFrame:
     merged = dl.upsert_tape(b.loan_months, _winners(b), b.config.broadcast_max_rows)
     folder = work_folder(spark, "tape")
     merged.withColumn("year", F.year("date")).write.partitionBy("year").parquet(folder)
-    return spark.read.schema(TAPE.add("year", "int")).parquet(folder).select(*TAPE_COLUMNS)
+    schema = T.StructType(list(TAPE.fields) + [T.StructField("year", T.IntegerType())])
+    return spark.read.schema(schema).parquet(folder).select(*TAPE_COLUMNS)
 
 
 def restated_delivery_rows(spark: SparkSession, book_dir: str) -> DataFrame:
