@@ -18,8 +18,22 @@ from loanbook import config as C
 from loanbook.functions.codes import closure
 from loanbook.schemas import SUM
 
-ACCOUNT = Window.partitionBy("baseloanid", "loanid").orderBy("date")
-BASE_LOAN = Window.partitionBy("baseloanid").orderBy("date", "loanid")
+
+
+def account_window() -> Window:
+    """An account's rows in date order.  Leading with the base loan lets the
+    window reuse the tape's partitioning by base loan."""
+    return Window.partitionBy("baseloanid", "loanid").orderBy("date")
+
+
+def account_rows() -> Window:
+    """All rows of an account, unordered."""
+    return Window.partitionBy("baseloanid", "loanid")
+
+
+def base_loan_window() -> Window:
+    """A base loan's rows (all its accounts) by date, ties to the smaller loanid."""
+    return Window.partitionBy("baseloanid").orderBy("date", "loanid")
 
 MEASURE_COLUMNS = [
     "eom_balance",
@@ -72,7 +86,7 @@ def with_previous_exposure(df: DataFrame) -> DataFrame:
     """Adds ``prev_eom_balance``: the exposure of the account's previous row."""
     if "prev_eom_balance" in df.columns:
         return df
-    return df.withColumn("prev_eom_balance", F.lag(exposure()).over(ACCOUNT))
+    return df.withColumn("prev_eom_balance", F.lag(exposure()).over(account_window()))
 
 
 def with_som_balance(df: DataFrame, history_start: dt.date = C.DEFAULT.history_start) -> DataFrame:

@@ -11,7 +11,7 @@ from loanbook.functions.calendar import month_end_of_index, month_index
 from loanbook.functions.codes import code, is_charged_off, is_chf_index
 from loanbook.functions.parse import stripped
 from loanbook.operators.curation import cohorts_once, excluded_loans, key_versions
-from loanbook.operators.measures import ACCOUNT
+from loanbook.operators.measures import account_window
 from loanbook.operators.scope import in_scope
 from loanbook.runtime import cut_lineage, join_dimension
 from loanbook.schemas import COHORTS, SUM, TAPE_COLUMNS
@@ -26,7 +26,7 @@ def missing_months(tape: DataFrame) -> DataFrame:
     come from a lag over the account's distinct dates, with no join.
     """
     dates = tape.select("baseloanid", "loanid", "date").distinct()
-    prev = F.lag("date").over(ACCOUNT)
+    prev = F.lag("date").over(account_window())
     df = dates.withColumn("_prev", prev).filter(F.col("_prev").isNotNull())
     first = month_index("_prev") + F.when(F.last_day("_prev") > F.col("_prev"), 0).otherwise(1)
     last = month_index("date") - 1
@@ -117,9 +117,9 @@ def balance_continuity_breaks(curated: DataFrame) -> DataFrame:
         "principal_due",
         "oneoffpayment",
         co.alias("_co"),
-        F.lag("date").over(ACCOUNT).alias("_prev_date"),
-        F.lag("balance").over(ACCOUNT).alias("previous_balance"),
-        F.lag(co).over(ACCOUNT).alias("_prev_co"),
+        F.lag("date").over(account_window()).alias("_prev_date"),
+        F.lag("balance").over(account_window()).alias("previous_balance"),
+        F.lag(co).over(account_window()).alias("_prev_co"),
     )
     prior_month_end = F.last_day(F.add_months(F.col("date"), -1))
     df = df.filter((F.col("_prev_date") == prior_month_end) & ~F.col("_co") & ~F.col("_prev_co"))
