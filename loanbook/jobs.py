@@ -297,7 +297,7 @@ def _winners(b: Book) -> DataFrame:
 def upsert_tape_deliveries(spark: SparkSession, book_dir: str) -> DataFrame:
     """Writes the merged tape to a new table partitioned by year and returns it."""
     b = book(spark, book_dir)
-    merged = dl.upsert_tape(b.loan_months, _winners(b), b.config.broadcast_max_rows)
+    merged = dl.upsert_tape(b.loan_months, _winners(b))
     folder = work_folder(spark, "tape")
     merged.withColumn("year", F.year("date")).write.partitionBy("year").parquet(folder)
     schema = T.StructType(list(TAPE.fields) + [T.StructField("year", T.IntegerType())])
@@ -306,7 +306,7 @@ def upsert_tape_deliveries(spark: SparkSession, book_dir: str) -> DataFrame:
 
 def restated_delivery_rows(spark: SparkSession, book_dir: str) -> DataFrame:
     b = book(spark, book_dir)
-    return dl.restated_delivery_rows(b.curated, _winners(b), b.config.broadcast_max_rows)
+    return dl.restated_delivery_rows(b.curated, _winners(b))
 
 
 def ingest_static_tape(spark: SparkSession, book_dir: str) -> DataFrame:
