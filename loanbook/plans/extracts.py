@@ -43,33 +43,40 @@ def write_report_pack(book: Book, out_dir: str) -> DataFrame:
 
     The curated tape is checkpointed once and shared by all reports; the
     checkpoint keeps its partitioning by base loan, so no report shuffles
-    the tape again.
+    the tape again.  The balance movement curve is written first, and the
+    prepayment, CPR and CDR curves are read from what was written rather
+    than recomputed from the tape.
     """
     from loanbook.plans import curves, delinquency, rate_reports, summaries
 
     spark = book.spark
     book.use_curated(cut_lineage(book.curated))
-    movement = curves.balance_movement(book)
-    reports = {
-        "prepayment_curve": curves.prepayment_curve(book),
-        "balance_movement": movement,
-        "roll_rate": delinquency.roll_rate(book),
-        "arrears_summary": delinquency.arrears_summary(book),
-        "origination_summary": summaries.origination_summary(book),
-        "live_perimeter_summary": summaries.live_perimeter_summary(book),
-        "balance_check": summaries.balance_check(book),
-        "prepayment_by_rate_type": rate_reports.prepayment_by_rate_type(book),
-        "option_exercise": rate_reports.option_exercise(book),
-        "cpr_curve": curves.cpr_curve(movement),
-        "cdr_curve": curves.cdr_curve(movement),
-    }
     root = out_dir.rstrip("/")
     manifest = []
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = f"{root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        manifest.append((name, written.count()))
+        return written
+
     extract_path = f"{root}/payment_history_extract"
     write_delimited(payment_history_extract(book), extract_path)
     manifest.append(("payment_history_extract", read_extract(spark, extract_path).count()))
-    for name, df in reports.items():
-        path = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        manifest.append((name, spark.read.parquet(path).count()))
+    movement = write("balance_movement", curves.balance_movement(book))
+    reports = {
+        "prepayment_curve": lambda: movement.select(*curves.PREPAYMENT_COLUMNS),
+        "roll_rate": lambda: delinquency.roll_rate(book),
+        "arrears_summary": lambda: delinquency.arrears_summary(book),
+        "origination_summary": lambda: summaries.origination_summary(book),
+        "live_perimeter_summary": lambda: summaries.live_perimeter_summary(book),
+        "balance_check": lambda: summaries.balance_check(book),
+        "prepayment_by_rate_type": lambda: rate_reports.prepayment_by_rate_type(book),
+        "option_exercise": lambda: rate_reports.option_exercise(book),
+        "cpr_curve": lambda: curves.cpr_curve(movement),
+        "cdr_curve": lambda: curves.cdr_curve(movement),
+    }
+    for name, build in reports.items():
+        write(name, build())
     return spark.createDataFrame(manifest, "report string, n_rows bigint")
