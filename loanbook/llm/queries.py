@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import packing, simhash
+from loanbook.llm import decontamination, packing, simhash
 from loanbook.llm import token_counts as counts
 
 
@@ -38,3 +38,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie inside passages of benchmark items."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.with_benchmark_hits(docs, table(spark, tables_dir, "benchmark"))
+    n_hit = F.size("benchmark_hits.hits").cast("long")
+    return found.select(
+        "doc_id",
+        "benchmark_hits.n_words",
+        n_hit.alias("n_hit"),
+        F.size("benchmark_hits.items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "benchmark_hits.items"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
