@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import decontamination, packing, simhash
+from loanbook.llm import decontamination, packing, quality, simhash
 from loanbook.llm import token_counts as counts
 
 
@@ -53,3 +53,10 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "benchmark_hits.items"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document, and whether the quality rules keep it."""
+    judged = quality.judge_documents(table(spark, tables_dir, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, "class_distance", "word_distance")
