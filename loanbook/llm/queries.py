@@ -7,12 +7,23 @@ Tokenizer files are read from the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import decontamination, packing, quality, simhash
+from loanbook.llm import (
+    context_tree,
+    decontamination,
+    line_templates,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    url_filter,
+    word_scores,
+)
 from loanbook.llm import token_counts as counts
 
 
@@ -60,3 +71,50 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality.judge_documents(table(spark, tables_dir, "documents"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, "class_distance", "word_distance")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a context tree learned from
+    nine tenths of them, beside that under word counts."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    model = context_tree.train(docs.where(~held_out))
+    scored = word_scores.with_word_scores(context_tree.with_scores(docs, model), ~held_out)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        (-F.col("code_bits") * math.log10(2)).alias("score"),
+        "bits_per_byte",
+    )
+
+
+def recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs)
+
+
+def page_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to take or block every page, by its address.  Pages labelled
+    toxic or of low quality show the model what to block."""
+    bad = F.greatest(1 - F.col("quality"), F.col("toxic"))
+    labels = table(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
+    return url_filter.judge_urls(table(spark, tables_dir, "pages"), labels)
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms and all spans."""
+    found = secret_scan.find_secrets(table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == secret_scan.KINDS.index(kind))).cast("long")
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(secret_scan.written_spans(F.col("known")), 256).alias("base_sha256"),
+        secret_scan.written_spans(F.col("spans")).alias("spans"),
+    )
