@@ -118,35 +118,61 @@ def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return result
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits that the weighted tree takes for each context and decision, from
-    the number of times that each occurred (2 ** (depth + 1) of both)."""
-    zeros, ones = counts[::2], counts[1::2]
-    levels = [(zeros, ones)]
-    while len(zeros) > 1:  # forget the oldest decision
-        half = len(zeros) // 2
-        zeros, ones = zeros[:half] + zeros[half:], ones[:half] + ones[half:]
-        levels.append((zeros, ones))
-    weights: list[np.ndarray] = []
-    weighted = None
-    for zeros, ones in levels:
-        own = estimate(zeros, ones)
-        if weighted is None:
-            weighted, weight = own, np.ones(len(own), np.float32)
-        else:
-            half = len(own)
-            weighted = np.logaddexp2(own, weighted[:half] + weighted[half:]) - 1
-            weight = np.exp2(own - 1 - weighted).astype(np.float32)
-        weights.append(weight)
+def weigh(zeros: np.ndarray, ones: np.ndarray) -> tuple[float, np.ndarray]:
+    """The tree over contexts that had so many zeros and ones next: log2 of its
+    weighted probability, and the chance of a one after each context.
+
+    The last bit of a context's number is its latest decision, so that every
+    second context belongs to one branch of the root.
+    """
+    n, some = len(zeros), max(1, len(zeros) >> 16)
+    # Branches are weighed 2 ** 16 contexts at a time, level by level.
+    branches = [_weigh_levels(zeros[i::some], ones[i::some]) for i in range(some)]
+    weighted = np.array([w for w, _ in branches])
+    counts = np.array([(zeros[i::some].sum(), ones[i::some].sum()) for i in range(some)], float)
+    chance = np.empty(n, np.float32)
+    for i, (_, own) in enumerate(branches):
+        chance[i::some] = own
+    while some > 1:
+        some //= 2
+        counts = counts[:some] + counts[some:]
+        own = estimate(*counts.T)
+        weighted = np.logaddexp2(own, weighted[:some] + weighted[some:]) - 1
+        for i, weight in enumerate(np.exp2(own - 1 - weighted)):
+            part = chance[i::some]
+            part *= 1 - weight
+            part += weight * (counts[i, 1] + 0.5) / (counts[i].sum() + 1)
+    return float(weighted[0]), chance
+
+
+def _weigh_levels(zeros: np.ndarray, ones: np.ndarray) -> tuple[float, np.ndarray]:
+    levels = [(zeros.astype(float), ones.astype(float))]
+    while len(levels[-1][0]) > 1:  # forget the oldest decision
+        half = len(levels[-1][0]) // 2
+        levels.append(tuple(x[:half] + x[half:] for x in levels[-1]))
+    weighted, weights = estimate(*levels[0]), [np.ones(len(zeros))]
+    for zeros, ones in levels[1:]:
+        own, half = estimate(zeros, ones), len(zeros)
+        weighted = np.logaddexp2(own, weighted[:half] + weighted[half:]) - 1
+        weights.append(np.exp2(own - 1 - weighted))
     chance, rest = np.zeros(1), np.ones(1)
     for (zeros, ones), weight in zip(reversed(levels), reversed(weights)):
         if len(weight) > 1:
             chance, rest = np.tile(chance, 2), np.tile(rest, 2)
         chance += rest * weight * (ones + 0.5) / (zeros + ones + 1)
         rest *= 1 - weight
+    return float(weighted[0]), chance
+
+
+def code_lengths(counts: np.ndarray) -> np.ndarray:
+    """Bits that the weighted tree takes for each context and decision, from
+    the number of times that each occurred (2 ** (depth + 1) of both)."""
+    _, chance = weigh(counts[::2], counts[1::2])
     bits = np.empty(len(counts), np.float32)
-    bits[::2], bits[1::2] = -np.log2(np.maximum(1 - chance, 1e-30)), -np.log2(np.maximum(chance, 1e-30))
-    return bits
+    bits[::2], bits[1::2] = 1 - chance, chance
+    np.maximum(bits, 1e-7, out=bits)
+    np.log2(bits, out=bits)
+    return np.negative(bits, out=bits)
 
 
 @dataclass(frozen=True)
@@ -171,39 +197,65 @@ class ContextTree:
         return np.concatenate(found)
 
 
-def train(docs: DataFrame, text: str = "text", depth: int = DEPTH) -> ContextTree:
-    """Learns from all rows of ``docs``; A-Z count as lower case and a null text
-    as empty.  Counts are summed by Spark; what reaches the driver is one number
-    for each of at most 2 ** (depth + 1) contexts and decisions."""
-    texts = docs.select(F.col(text).cast("binary").alias("text"))
+def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(256, np.int64)
+    for batch in batches:
+        for piece in _pieces(_texts(batch, 0)):
+            counts += np.bincount(np.frombuffer(b"\xff".join([*piece, b""]).lower(), np.uint8), minlength=256)
+    yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int64()), pa.array(counts)], names=["byte", "n"])
 
-    def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(256, np.int64)
-        for batch in batches:
-            for piece in _pieces(_texts(batch, 0)):
-                counts += np.bincount(np.frombuffer(b"\xff".join([*piece, b""]).lower(), np.uint8), minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int64()), pa.array(counts)], names=["at", "n"])
 
-    def total(rows: DataFrame, size: int) -> np.ndarray:
-        found = rows.groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(size, np.int64)
-        counts[found["at"].to_numpy()] = found["n"].to_numpy()
-        return counts
+_PAIR = np.dtype([("at", "<u2"), ("n", "<u4")])
+_BLOCK = 1 << 12
+
 
-    code = ByteCode.of(total(texts.mapInArrow(count_bytes, "at long, n long"), 256))
+def _context_counts(code: ByteCode, depth: int):
+    """Counts of a task's decisions by context, in blocks of ``_BLOCK``: pairs
+    of a place in the block and its count."""
 
-    def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << depth, np.uint32)
         for batch in batches:
             for piece in _pieces(_texts(batch, 0)):
                 for seen in code.decisions(piece, depth)[2]:
                     np.add.at(counts, seen, np.uint32(1))
         at = np.flatnonzero(counts)
-        for i in range(0, len(at), 1 << 18):
-            part = at[i : i + (1 << 18)]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part].astype(np.int64))], names=["at", "n"])
+        pairs = np.empty(len(at), _PAIR)
+        pairs["at"], pairs["n"] = at % _BLOCK, counts[at]
+        blocks, starts = np.unique(at // _BLOCK, return_index=True)
+        packed = [part.tobytes() for part in np.split(pairs, starts[1:])] if len(at) else []
+        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(packed, pa.binary())], names=["block", "counts"])
+
+    return run
+
+
+def _block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, packed in zip(batch.column("block").to_pylist(), batch.column("counts")):
+            pairs = np.frombuffer(packed.as_py(), _PAIR)
+            sums.setdefault(block, np.zeros(_BLOCK, np.int64))[pairs["at"]] += pairs["n"]
+    for block, total in sums.items():
+        own = total.astype(np.float32).tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([own], pa.binary())], names=["block", "counts"])
 
-    counts = total(texts.mapInArrow(count_contexts, "at int, n long"), 2 << depth)
+
+def train(docs: DataFrame, text: str = "text", depth: int = DEPTH) -> ContextTree:
+    """Learns from all rows of ``docs``; A-Z count as lower case and a null text
+    as empty.  Counts are summed by Spark; what reaches the driver is one number
+    for each of 2 ** (depth + 1) contexts and decisions."""
+    texts = docs.select(F.col(text).cast("binary").alias("text"))
+    by_byte = np.zeros(256, np.int64)
+    for byte, n in texts.mapInArrow(_byte_counts, "byte long, n long").groupBy("byte").agg(F.sum("n")).collect():
+        by_byte[byte] = n
+    code = ByteCode.of(by_byte)
+    schema = "block long, counts binary"
+    blocks = texts.mapInArrow(_context_counts(code, depth), schema).repartition("block").mapInArrow(_block_sums, schema)
+    counts = np.zeros(2 << depth, np.float32)
+    found = blocks.toArrow()
+    for block, own in zip(found["block"].to_pylist(), found["counts"]):
+        counts[block * _BLOCK : (block + 1) * _BLOCK] = np.frombuffer(own.as_buffer(), np.float32)
+    del found
     return ContextTree(code, code_lengths(counts), depth)
 
 
