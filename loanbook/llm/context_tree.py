@@ -127,12 +127,10 @@ def weigh(zeros: np.ndarray, ones: np.ndarray) -> tuple[float, np.ndarray]:
     """
     n, some = len(zeros), max(1, len(zeros) >> 16)
     # Branches are weighed 2 ** 16 contexts at a time, level by level.
-    branches = [_weigh_levels(zeros[i::some], ones[i::some]) for i in range(some)]
-    weighted = np.array([w for w, _ in branches])
+    weighted, chance = np.empty(some), np.empty(n, np.float32)
+    for i in range(some):
+        weighted[i], chance[i::some] = _weigh_levels(zeros[i::some], ones[i::some])
     counts = np.array([(zeros[i::some].sum(), ones[i::some].sum()) for i in range(some)], float)
-    chance = np.empty(n, np.float32)
-    for i, (_, own) in enumerate(branches):
-        chance[i::some] = own
     while some > 1:
         some //= 2
         counts = counts[:some] + counts[some:]
@@ -205,10 +203,16 @@ def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int64()), pa.array(counts)], names=["byte", "n"])
 
 
-_PAIR = np.dtype([("at", "<u2"), ("n", "<u4")])
+_PAIR = np.dtype([("at", "<u2"), ("n", "<f4")])
 _BLOCK = 1 << 12
 
 
+def _packed(at: np.ndarray, n: np.ndarray) -> np.ndarray:
+    pairs = np.empty(len(at), _PAIR)
+    pairs["at"], pairs["n"] = at, n
+    return pairs
+
+
 def _context_counts(code: ByteCode, depth: int):
     """Counts of a task's decisions by context, in blocks of ``_BLOCK``: pairs
     of a place in the block and its count."""
@@ -220,8 +224,7 @@ def _context_counts(code: ByteCode, depth: int):
                 for seen in code.decisions(piece, depth)[2]:
                     np.add.at(counts, seen, np.uint32(1))
         at = np.flatnonzero(counts)
-        pairs = np.empty(len(at), _PAIR)
-        pairs["at"], pairs["n"] = at % _BLOCK, counts[at]
+        pairs = _packed(at % _BLOCK, counts[at])
         blocks, starts = np.unique(at // _BLOCK, return_index=True)
         packed = [part.tobytes() for part in np.split(pairs, starts[1:])] if len(at) else []
         yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(packed, pa.binary())], names=["block", "counts"])
@@ -234,16 +237,15 @@ def _block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, packed in zip(batch.column("block").to_pylist(), batch.column("counts")):
             pairs = np.frombuffer(packed.as_py(), _PAIR)
-            sums.setdefault(block, np.zeros(_BLOCK, np.int64))[pairs["at"]] += pairs["n"]
-    for block, total in sums.items():
-        own = total.astype(np.float32).tobytes()
-        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([own], pa.binary())], names=["block", "counts"])
+            sums.setdefault(block, np.zeros(_BLOCK))[pairs["at"]] += pairs["n"]
+    packed = [_packed(np.flatnonzero(total), total[total > 0]).tobytes() for total in sums.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array(packed, pa.binary())], names=["block", "counts"])
 
 
 def train(docs: DataFrame, text: str = "text", depth: int = DEPTH) -> ContextTree:
     """Learns from all rows of ``docs``; A-Z count as lower case and a null text
     as empty.  Counts are summed by Spark; what reaches the driver is one number
-    for each of 2 ** (depth + 1) contexts and decisions."""
+    for each of at most 2 ** (depth + 1) contexts and decisions."""
     texts = docs.select(F.col(text).cast("binary").alias("text"))
     by_byte = np.zeros(256, np.int64)
     for byte, n in texts.mapInArrow(_byte_counts, "byte long, n long").groupBy("byte").agg(F.sum("n")).collect():
@@ -252,10 +254,9 @@ def train(docs: DataFrame, text: str = "text", depth: int = DEPTH) -> ContextTre
     schema = "block long, counts binary"
     blocks = texts.mapInArrow(_context_counts(code, depth), schema).repartition("block").mapInArrow(_block_sums, schema)
     counts = np.zeros(2 << depth, np.float32)
-    found = blocks.toArrow()
-    for block, own in zip(found["block"].to_pylist(), found["counts"]):
-        counts[block * _BLOCK : (block + 1) * _BLOCK] = np.frombuffer(own.as_buffer(), np.float32)
-    del found
+    for block, packed in blocks.collect():
+        pairs = np.frombuffer(packed, _PAIR)
+        counts[block * _BLOCK + pairs["at"].astype(np.int64)] = pairs["n"]
     return ContextTree(code, code_lengths(counts), depth)
 
 

@@ -1,8 +1,9 @@
 """Scoring texts by how often their words occur in the training texts.
 
 Every batch of documents lists its distinct words once, with the documents that
-hold them.  Spark brings equal words of all batches together to count them, and
-then each batch's words back together to score its documents.
+hold them.  The lists are dealt out by the words' hashes, so that each word is
+counted in one place, and then go back to their batch to score its documents.
+Lists travel as packed arrays, not as a row for each word.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -21,59 +22,102 @@ from loanbook.runtime import cut_lineage
 
 SMOOTHING = 0.1
 _END = b" "  # no word holds a space
+SHARD_BYTES = 32_000_000  # of text for each place that counts words
+# How often learned texts have a word; how many documents of the batch hold it.
+_WORD = np.dtype([("hash", "<u8"), ("n", "<u4"), ("documents", "<u4")])
+_HELD = np.dtype([("place", "<u4"), ("count", "<u4")])  # a document's place in its batch
+_TIMES = np.dtype([("times", "<i8"), ("documents", "<u4")])
 
 
-def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From ``row``, ``learned`` and ``text``: for each distinct word of a batch
-    its hash, how often learned texts have it, and ``held``, pairs of a
-    document's place in the batch and the word's count there.  All documents
-    hold the end of a text, whose row also lists their ``rows``."""
-    for number, batch in enumerate(batches):
-        ids: dict[bytes, int] = defaultdict()
-        ids.default_factory = ids.__len__
-        end = ids[_END]
-        texts = batch.column("text").to_pylist()
-        words = [np.fromiter(map(ids.__getitem__, (t or b"").lower().split()), np.int64) for t in texts]
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        words.append(np.full(len(texts), end))
-        places = np.arange(len(texts))
-        both = np.concatenate(words) << 32 | np.concatenate((np.repeat(places, lengths), places))
-        pairs, counts = np.unique(both, return_counts=True)
-        word, place = pairs >> 32, pairs & 0xFFFFFFFF
-        starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]][: len(word)])
-        learned = np.array(batch.column("learned").to_pylist(), bool)
-        if not len(starts):
-            continue
-        held = np.column_stack((place, counts)).astype(np.uint32)
-        bounds = pa.array(np.r_[starts, len(word)] * 8, pa.int32())
-        n = len(starts)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.full(n, TaskContext.get().partitionId() << 24 | number)),
-                pa.array(np.array([xxh64_intdigest(w) for w in ids], np.uint64).view(np.int64)),
-                pa.array(np.add.reduceat(counts * learned[place], starts)),
-                pa.Array.from_buffers(pa.binary(), n, [None, bounds.buffers()[1], pa.py_buffer(held)]),
-                pa.array([batch.column("row").to_pylist(), *[None] * (n - 1)], pa.list_(pa.int64())),
-            ],
-            names=["batch", "word", "n", "held", "rows"],
-        )
+def _word_lists(shards: int):
+    """From ``row``, ``learned`` and ``text``: the distinct words of each batch and the
+    documents that hold them, in ``shards`` parts by hash.  All documents hold
+    the end of a text.  The first part also has the documents' ``rows``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches):
+            if not batch.num_rows:
+                continue
+            ids: dict[bytes, int] = defaultdict()
+            ids.default_factory = ids.__len__
+            end = ids[_END]
+            found = []
+            for place, text in enumerate(batch.column("text")):
+                own = np.fromiter(map(ids.__getitem__, (text.as_py() or b"").lower().split()), np.int64)
+                found.append(np.append(own, end) << 32 | place)
+            hashes = np.fromiter(map(xxh64_intdigest, ids), np.uint64, len(ids))
+            order = np.argsort(hashes)
+            rank = np.empty(len(ids), np.int64)
+            rank[order] = np.arange(len(ids))
+            pairs = np.concatenate(found)
+            pairs, counts = np.unique(rank[pairs >> 32] << 32 | pairs & 0xFFFFFFFF, return_counts=True)
+            held = np.empty(len(pairs), _HELD)
+            held["place"], held["count"] = pairs & 0xFFFFFFFF, counts
+            learned = batch.column("learned").to_numpy(zero_copy_only=False).astype(bool)
+            words = np.empty(len(ids), _WORD)
+            words["hash"] = hashes[order]
+            words["documents"] = np.bincount(pairs >> 32)
+            words["n"] = np.bincount(pairs >> 32, counts * learned[held["place"]])
+            stops = np.searchsorted(words["hash"], [(i << 64) // shards for i in range(1, shards)])
+            held_stops = np.r_[0, np.cumsum(words["documents"], dtype=np.int64)][stops]
+            parts = [(i, w, h) for i, (w, h) in enumerate(zip(np.split(words, stops), np.split(held, held_stops))) if len(w)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([TaskContext.get().partitionId() << 24 | number] * len(parts), pa.int64()),
+                    pa.array([i for i, _, _ in parts], pa.int32()),
+                    pa.array([w.tobytes() for _, w, _ in parts], pa.binary()),
+                    pa.array([h.tobytes() for _, _, h in parts], pa.binary()),
+                    pa.array([batch.column("row").to_numpy().tobytes(), *[b""] * (len(parts) - 1)], pa.binary()),
+                ],
+                names=["batch", "shard", "words", "held", "rows"],
+            )
+
+    return run
+
+
+def _count_words(table: pa.Table) -> pa.Table:
+    """Replaces the count of each word in its batch by that in all of them.
+    The first row has the number of tokens and of different words."""
+    parts = [np.frombuffer(w.as_buffer(), _WORD).copy() for w in table["words"]]
+    _, same = np.unique(np.concatenate([w["hash"] for w in parts]), return_inverse=True)
+    times = np.bincount(same, np.concatenate([w["n"] for w in parts])).astype(np.int64)
+    at = 0
+    sent = []
+    for words in parts:
+        sent.append(np.rec.fromarrays([times[same[at : at + len(words)]], words["documents"]], dtype=_TIMES).tobytes())
+        at += len(words)
+    rest = [0] * (len(parts) - 1)
+    return pa.table(
+        {
+            "batch": table["batch"],
+            "times": pa.array(sent, pa.binary()),
+            "held": table["held"],
+            "rows": table["rows"],
+            "tokens": pa.array([int(times.sum()), *rest]),
+            "words": pa.array([int((times > 0).sum()), *rest]),
+        }
+    )
 
 
 def _sums(table: pa.Table) -> pa.Table:
     """Sums over the words of each document of one batch."""
-    rows = np.array(next(r for r in table["rows"].to_pylist() if r is not None), np.int64)
-    held = np.frombuffer(b"".join(table["held"].to_pylist()), np.uint32).reshape(-1, 2)
-    sizes = np.array([len(h) // 8 for h in table["held"].to_pylist()])
-    times = np.repeat(table["times"].to_numpy(), sizes)
-    total = lambda x: np.bincount(held[:, 0], held[:, 1] * x, len(rows))
+    rows = np.frombuffer(b"".join(table["rows"].to_pylist()), np.int64)
+    sums = np.zeros((3, len(rows)))
+    for words, held in zip(table["times"], table["held"]):
+        words, held = np.frombuffer(words.as_buffer(), _TIMES), np.frombuffer(held.as_buffer(), _HELD)
+        logs = np.repeat(np.log10(words["times"] + SMOOTHING), words["documents"])
+        known = np.repeat(words["times"] > 0, words["documents"])
+        for own, value in zip(sums, (1, known, logs)):
+            own += np.bincount(held["place"], held["count"] * value, len(rows))
+    rest = [0] * (len(rows) - 1)
     return pa.table(
         {
             "row": rows,
-            "n_tokens": total(np.ones(len(held))).astype(np.int64),
-            "n_known": total(times > 0).astype(np.int64),
-            "log_counts": total(np.log10(times + SMOOTHING)),
-            "batch_tokens": np.r_[table["n"].to_numpy().sum(), np.zeros(len(rows) - 1, np.int64)],
-            "batch_words": np.r_[table["is_first"].to_numpy(zero_copy_only=False).sum(), np.zeros(len(rows) - 1, np.int64)],
+            "n_tokens": sums[0].astype(np.int64),
+            "n_known": sums[1].astype(np.int64),
+            "log_counts": sums[2],
+            "tokens": [sum(table["tokens"].to_pylist()), *rest],
+            "words": [sum(table["words"].to_pylist()), *rest],
         }
     )
 
@@ -89,16 +133,17 @@ def with_word_scores(docs: DataFrame, learned: Column, text: str = "text") -> Da
     """
     row = F.xxhash64("doc_id", text)
     given = docs.select(row.alias("row"), learned.alias("learned"), F.col(text).cast("binary").alias("text"))
-    lists = given.mapInArrow(_word_lists, "batch long, word long, n long, held binary, rows array<long>")
-    same = Window.partitionBy("word")
-    counted = lists.withColumns({"times": F.sum("n").over(same), "first": F.min(F.when(F.col("n") > 0, F.col("batch"))).over(same)})
-    counted = counted.select("batch", "n", "held", "rows", "times", F.coalesce(F.col("first") == F.col("batch"), F.lit(False)).alias("is_first"))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    lists = given.mapInArrow(_word_lists(1 + size // SHARD_BYTES), "batch long, shard int, words binary, held binary, rows binary")
+    counted = lists.groupBy("shard").applyInArrow(
+        _count_words, "batch long, times binary, held binary, rows binary, tokens long, words long"
+    )
     sums = cut_lineage(
         counted.groupBy("batch").applyInArrow(
-            _sums, "row long, n_tokens long, n_known long, log_counts double, batch_tokens long, batch_words long"
+            _sums, "row long, n_tokens long, n_known long, log_counts double, tokens long, words long"
         )
     )
-    tokens, words = sums.agg(F.sum("batch_tokens"), F.sum("batch_words")).first()
+    tokens, words = sums.agg(F.sum("tokens"), F.sum("words")).first()
     share = np.log10((tokens or 0) + SMOOTHING * ((words or 0) + 1))
     scores = sums.groupBy(F.col("row").alias("_row")).agg(*(F.first(c).alias(c) for c in ("n_tokens", "n_known", "log_counts")))
     return (
