@@ -22,7 +22,7 @@ from loanbook.runtime import work_folder
 from loanbook.schemas import STATIC, TAPE, TAPE_COLUMNS
 from loanbook.sources import deliveries as dl
 from loanbook.sources.static import clean_static_tape
-from loanbook.sources.tables import Book
+from loanbook.sources.tables import Book, table_path
 from loanbook.streaming.deliveries import read_loaded_tape, read_quarantine, run_delivery_ingest
 
 
@@ -124,6 +124,10 @@ def recovery_curve(spark: SparkSession, book_dir: str) -> DataFrame:
     return delinquency.recovery_curve(book(spark, book_dir))
 
 
+def loss_severity_by_default_quarter(spark: SparkSession, book_dir: str) -> DataFrame:
+    return delinquency.loss_severity_by_default_quarter(book(spark, book_dir))
+
+
 def writeoff_by_month(spark: SparkSession, book_dir: str) -> DataFrame:
     return delinquency.writeoff_by_month(book(spark, book_dir))
 
@@ -143,6 +147,10 @@ def monthly_cpr_by_rate_type(spark: SparkSession, book_dir: str) -> DataFrame:
     return rate_reports.monthly_cpr_by_rate_type(book(spark, book_dir))
 
 
+def prepayment_by_branch(spark: SparkSession, book_dir: str) -> DataFrame:
+    return summaries.prepayment_by_branch(book(spark, book_dir))
+
+
 def rate_type_mix(spark: SparkSession, book_dir: str) -> DataFrame:
     return rate_reports.rate_type_mix(prepayment_by_rate_type(spark, book_dir))
 
@@ -263,13 +271,17 @@ def loan_id_lineage(spark: SparkSession, book_dir: str) -> DataFrame:
 # Deliveries
 
 
-def ingest_dynamic_tape(spark: SparkSession, book_dir: str) -> DataFrame:
-    """Loads the delivery lines into a new tape table (and quarantine) and
-    returns the loaded rows."""
-    folder = work_folder(spark, "ingest")
+def ingest_dynamic_tape(spark: SparkSession, book_dir: str, target: str | None = None) -> DataFrame:
+    """Loads the delivery lines into the tape table (and quarantine) of the
+    folder ``target``, by default a new one, with the line counts per file
+    beside them, and returns the loaded rows.  With the same target a later
+    call goes on where the last one stopped."""
+    folder = target or work_folder(spark, "ingest")
+    delivery_line_counts(spark, book_dir).write.mode("overwrite").parquet(f"{folder}/line_counts")
+    # As a pattern (in braces) the path may be one file or a folder of parts.
+    table = table_path(book_dir, "{tape_deliveries}")
     run_delivery_ingest(
-        spark, book_dir, f"{folder}/tape", f"{folder}/quarantine", f"{folder}/_checkpoints",
-        pattern="tape_deliveries.parquet",
+        spark, table, f"{folder}/tape", f"{folder}/quarantine", f"{folder}/_checkpoints"
     )
     return read_loaded_tape(spark, f"{folder}/tape")
 
@@ -290,8 +302,7 @@ def late_delivery_rows(spark: SparkSession, book_dir: str) -> DataFrame:
 
 
 def _winners(b: Book) -> DataFrame:
-    d = b.tape_deliveries
-    return dl.winning_rows(dl.clean_deliveries(d), d)
+    return dl.winning_rows(dl.parse_delivery_lines(b.tape_deliveries))
 
 
 def upsert_tape_deliveries(spark: SparkSession, book_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from loanbook import config as C
 from loanbook.operators.curation import cohorts_once, excluded_loans, option_loans
-from loanbook.runtime import join_dimension
 
 
 def in_scope(
@@ -48,39 +47,37 @@ def attach_cohort(
     tape: DataFrame,
     cohorts: DataFrame,
     require_origination: bool = False,
-    config: C.BookConfig = C.DEFAULT,
 ) -> DataFrame:
     """Adds origination date, quarter, CHF flag and original balance, keeping
     only base loans with exactly one cohort version."""
     dim = cohorts_once(cohorts)
     if require_origination:
         dim = dim.filter(F.col("origination_date").isNotNull())
-    return join_dimension(tape, dim, "baseloanid", "inner", config.broadcast_max_rows)
+    return tape.join(dim, "baseloanid", "inner")
 
 
-def with_cohort(tape: DataFrame, cohorts: DataFrame, config: C.BookConfig = C.DEFAULT) -> DataFrame:
+def with_cohort(tape: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Like :func:`attach_cohort` but keeps base loans without a cohort row,
     with NULL cohort columns."""
-    return join_dimension(tape, cohorts_once(cohorts), "baseloanid", "left", config.broadcast_max_rows)
+    return tape.join(cohorts_once(cohorts), "baseloanid", "left")
 
 
 def drop_excluded(
     df: DataFrame,
     exclusions: DataFrame,
     criteria: str | None = None,
-    config: C.BookConfig = C.DEFAULT,
 ) -> DataFrame:
     """Removes base loans listed for any reason, or for ``criteria``."""
     dim = excluded_loans(exclusions, criteria)
-    return join_dimension(df, dim, "baseloanid", "left_anti", config.broadcast_max_rows)
+    return df.join(dim, "baseloanid", "left_anti")
 
 
-def keep_option_loans(tape: DataFrame, options: DataFrame, config: C.BookConfig = C.DEFAULT) -> DataFrame:
+def keep_option_loans(tape: DataFrame, options: DataFrame) -> DataFrame:
     """Keeps base loans that hold the rate-switch option."""
-    return join_dimension(tape, option_loans(options), "baseloanid", "left_semi", config.broadcast_max_rows)
+    return tape.join(option_loans(options), "baseloanid", "left_semi")
 
 
-def keep_listed_loans(tape: DataFrame, listed: DataFrame, config: C.BookConfig = C.DEFAULT) -> DataFrame:
+def keep_listed_loans(tape: DataFrame, listed: DataFrame) -> DataFrame:
     """Keeps base loans named in a perimeter list (each ID counted once)."""
     dim = listed.select("baseloanid").distinct()
-    return join_dimension(tape, dim, "baseloanid", "left_semi", config.broadcast_max_rows)
+    return tape.join(dim, "baseloanid", "left_semi")

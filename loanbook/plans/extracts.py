@@ -13,6 +13,15 @@ from loanbook.schemas import EXTRACT, EXTRACT_COLUMNS
 from loanbook.sources.tables import Book
 
 
+EMPTY = "\0"  # stands for empty text while reading, which Spark would take for NULL
+TEXT_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def payment_history_extract(book: Book) -> DataFrame:
     """Every loaded row of the analysed product, repeats kept, with the 23
     agreed fields in the agreed order.  Only those columns are read."""
@@ -27,13 +36,16 @@ def payment_history_since(book: Book, after: dt.date | None = None) -> DataFrame
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Writes ``df`` as delimited text with a header line, one file per task."""
-    df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    """Writes ``df`` as delimited text with a header line, one file per task.
+    Text keeps its spaces, quotation marks and backslashes; empty text is
+    written as ``""`` and NULL as nothing."""
+    df.write.mode("overwrite").options(sep=sep, **TEXT_OPTIONS).csv(path)
 
 
 def read_extract(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Reads an extract written by :func:`write_delimited` with its schema."""
-    return spark.read.schema(EXTRACT).option("header", True).option("sep", sep).csv(path)
+    rows = spark.read.schema(EXTRACT).options(sep=sep, emptyValue=EMPTY, **TEXT_OPTIONS).csv(path)
+    return rows.replace(EMPTY, "")
 
 
 def write_report_pack(book: Book, out_dir: str) -> DataFrame:
@@ -41,9 +53,7 @@ def write_report_pack(book: Book, out_dir: str) -> DataFrame:
     (the extract as delimited text, the rest as Parquet) and returns one row
     per report with the number of rows written.
 
-    The curated tape is checkpointed once and shared by all reports; the
-    checkpoint keeps its partitioning by base loan, so no report shuffles
-    the tape again.  The balance movement curve is written first, and the
+    The curated tape is checkpointed once and shared by all reports.  The balance movement curve is written first, and the
     prepayment, CPR and CDR curves are read from what was written rather
     than recomputed from the tape.
     """

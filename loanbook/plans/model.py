@@ -70,5 +70,5 @@ def default_probability_model(
         *CELL, ((F.col("_k") + F.lit(prior_weight * prior)) / (F.col("_n") + F.lit(prior_weight))).alias("score")
     )
     scored = rows.filter(F.col("date") == F.lit(score_at))
-    out = scored.join(F.broadcast(grid), CELL, "left")
+    out = scored.join(grid, CELL, "left")
     return out.select("loanid", F.coalesce(F.col("score"), F.lit(float(prior))).cast("double").alias("score"))

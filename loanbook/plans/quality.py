@@ -13,7 +13,7 @@ from loanbook.functions.parse import stripped
 from loanbook.operators.curation import cohorts_once, excluded_loans, key_versions
 from loanbook.operators.measures import account_window
 from loanbook.operators.scope import in_scope
-from loanbook.runtime import cut_lineage, join_dimension
+from loanbook.runtime import cut_lineage
 from loanbook.schemas import COHORTS, SUM, TAPE_COLUMNS
 from loanbook.sources.tables import Book
 
@@ -170,7 +170,7 @@ def perimeter_coverage(book: Book, as_of=None) -> DataFrame:
     listed = book.lp_mar23.select("baseloanid")
     day = in_scope(book.curated.filter(F.col("date") == F.lit(as_of)), cfg)
     sold = excluded_loans(book.exclusion_criteria, C.SOLD)
-    day = join_dimension(day, sold, "baseloanid", "left_anti", cfg.broadcast_max_rows)
+    day = day.join(sold, "baseloanid", "left_anti")
     return _one_side(listed, day.select("baseloanid"), "baseloanid", "not_in_book", "not_listed")
 
 
@@ -189,7 +189,7 @@ def chf_flag_conflicts(book: Book) -> DataFrame:
         F.max(is_chf_index().cast("int")).alias("_idx"), F.count(F.lit(1)).alias("n_rows")
     )
     flags = cohorts_once(book.cohort_dates).select("baseloanid", "chf_loan")
-    df = join_dimension(per_loan, flags, "baseloanid", "inner", book.config.broadcast_max_rows)
+    df = per_loan.join(flags, "baseloanid", "inner")
     df = df.select(
         "baseloanid",
         (F.col("chf_loan") == 1).alias("by_flag"),
@@ -199,12 +199,12 @@ def chf_flag_conflicts(book: Book) -> DataFrame:
     return df.filter(F.col("by_flag") != F.col("by_index"))
 
 
-def origination_date_conflicts(static: DataFrame, cohorts: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def origination_date_conflicts(static: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Static accounts whose origination date differs from the cohort
     table's date for the same base loan (NULL on one side differs)."""
     s = static.select("loanid", "baseloanid", F.col("origination_date").alias("static_origination_date")).distinct()
     c = cohorts_once(cohorts).select("baseloanid", F.col("origination_date").alias("cohort_origination_date"))
-    df = join_dimension(s, c, "baseloanid", "inner", max_rows)
+    df = s.join(c, "baseloanid", "inner")
     return df.filter(~F.col("static_origination_date").eqNullSafe(F.col("cohort_origination_date")))
 
 

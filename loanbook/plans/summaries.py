@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from loanbook import config as C
 from loanbook.functions.calendar import calendar_months
-from loanbook.functions.codes import code, is_charged_off
-from loanbook.operators.aggregates import dsum, loans_and_sums, ratio
+from loanbook.functions.codes import closure, code, is_charged_off
+from loanbook.operators.aggregates import annualise, clamp01, dsum, loans_and_sums, ratio
 from loanbook.operators.curation import cohorts_once, excluded_loans
+from loanbook.operators.measures import with_payment_measures, with_som_balance
 from loanbook.operators.scope import in_scope, keep_listed_loans, with_cohort
-from loanbook.runtime import join_dimension
-from loanbook.schemas import TAPE_COLUMNS
+from loanbook.schemas import SUM, TAPE_COLUMNS
 from loanbook.sources.tables import Book
 
 
@@ -48,7 +48,7 @@ def balance_check(book: Book, as_of: dt.date | None = None) -> DataFrame:
     cfg = book.config
     as_of = as_of or cfg.perimeter_as_of
     df = book.curated.filter(F.col("date") == F.lit(as_of))
-    df = keep_listed_loans(df, book.lp_mar23, cfg)
+    df = keep_listed_loans(df, book.lp_mar23)
     return df.groupBy("date", "baseloanid").agg(dsum(F.col("balance") + F.col("arrears")).alias("balance"))
 
 
@@ -67,7 +67,7 @@ def book_weighted_averages(book: Book) -> DataFrame:
     """Monthly accounts, balance, balance-weighted total rate and
     balance-weighted seasoning in months."""
     df = in_scope(book.curated, book.config).filter(F.col("balance") > 0)
-    df = with_cohort(df, book.cohort_dates, book.config)
+    df = with_cohort(df, book.cohort_dates)
     bal = F.col("balance")
     seasoned = F.col("origination_date").isNotNull()
     season = calendar_months("origination_date", "date")
@@ -125,7 +125,7 @@ def pool_stratification(book: Book, static: DataFrame, as_of: dt.date | None = N
         (F.col("balance") > 0) & ~F.coalesce(is_charged_off(), F.lit(False))
     )
     attrs = static_attributes(static).select("loanid", "property_region", "purpose", "original_ltv")
-    df = join_dimension(df, attrs, "loanid", "left", book.config.broadcast_max_rows)
+    df = df.join(attrs, "loanid", "left")
     dims = F.array(
         F.struct(F.lit("property_region").alias("dimension"), F.col("property_region").alias("stratum")),
         F.struct(F.lit("purpose").alias("dimension"), F.col("purpose").alias("stratum")),
@@ -164,7 +164,7 @@ def branch_concentration(book: Book, top: int = 10, as_of: dt.date | None = None
 def seasoning_profile(book: Book, as_of: dt.date | None = None) -> DataFrame:
     """Balance at the cut-off by whole years since origination."""
     df = cutoff_rows(book, as_of).filter(F.col("balance") > 0)
-    df = with_cohort(df, book.cohort_dates, book.config)
+    df = with_cohort(df, book.cohort_dates)
     years = F.floor(calendar_months("origination_date", "date") / 12).cast("int")
     return df.groupBy(years.alias("seasoning_years")).agg(
         F.count(F.lit(1)).alias("n_accounts"), dsum("balance").alias("balance")
@@ -194,13 +194,7 @@ def exclusion_impact(book: Book) -> DataFrame:
     reasons = book.exclusion_criteria.select(
         "baseloanid", code("criteria").alias("criteria")
     ).distinct()
-    df = join_dimension(
-        book.curated.select("baseloanid", "date", "balance"),
-        reasons,
-        "baseloanid",
-        "inner",
-        book.config.broadcast_max_rows,
-    )
+    df = book.curated.select("baseloanid", "date", "balance").join(reasons, "baseloanid")
     return loans_and_sums(df, ["date", "criteria"], {"balance": "balance"}).select(
         "date", "criteria", "n_loans", "balance"
     )
@@ -246,3 +240,17 @@ def tape_snapshot_as_of(book: Book, as_of: dt.date | None = None) -> DataFrame:
         F.col("_s.closure_type").alias("closure_type"),
         calendar_months(F.col("_s.date"), F.lit(as_of)).alias("months_stale"),
     )
+
+
+def prepayment_by_branch(book: Book) -> DataFrame:
+    """Monthly prepayment speed per branch, with the part that went to another
+    lender, to spot branches whose borrowers refinance away."""
+    df = with_som_balance(with_payment_measures(in_scope(book.curated, book.config)), book.config.history_start)
+    away = F.when(closure() == C.REFINANCED, F.col("prepayment"))
+    g = df.groupBy("date", "branchid").agg(
+        dsum("prepayment").alias("prepayment"),
+        F.coalesce(F.sum(away), F.lit(0)).cast(SUM).alias("refinanced"),
+        dsum("som_balance").alias("som_balance"),
+    )
+    smm = clamp01(ratio("prepayment", "som_balance"))
+    return g.select("*", smm.alias("smm"), annualise(smm, 12).alias("cpr"))

@@ -1,14 +1,11 @@
-"""Session-level helpers: the shared work folder, lineage cuts and joins to
-dimension tables whose broadcast is guarded by a size check."""
+"""Session-level helpers: the shared work folder and lineage cuts."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -51,36 +48,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     loss of executors."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The scan stops after ``max_rows + 1`` rows, so the test is cheap even on
-    a large input.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = 2_000_000,
-) -> DataFrame:
-    """Joins a fact table to a dimension, broadcasting the dimension only when
-    a bounded count proves it small; otherwise Spark shuffles both sides (or
-    adaptive execution picks a plan from runtime sizes)."""
-    if fits(dim, max_rows):
-        dim = F.broadcast(dim)
-    return fact.join(dim, on, how)
-
-
-def local_path(path: str) -> str:
-    """Strips a ``file:`` scheme so that local paths can be listed."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.loanid import id_parts
-from loanbook.functions.parse import number_ok, stripped, to_number
+from loanbook.functions.parse import DATE_PATTERN, number_ok, stripped, to_number
 from loanbook.schemas import MONEY, RATE, STATIC_RAW_COLUMNS
 
 RENAMED = {
@@ -41,7 +41,7 @@ def clean_static_tape(raw: DataFrame) -> DataFrame:
         s = stripped(c)
         name = RENAMED.get(c, c)
         if c in DATES:
-            cols.append(F.try_to_date(s, "yyyyMMdd").alias(name))
+            cols.append(F.when(s.rlike(DATE_PATTERN), F.try_to_date(s, "yyyyMMdd")).alias(name))
         elif c in NUMBERS:
             bad = F.raise_error(F.concat(F.lit(f"malformed number in {c}: "), s))
             cols.append(F.when(number_ok(s, NUMBERS[c]), to_number(s, NUMBERS[c])).otherwise(bad).alias(name))

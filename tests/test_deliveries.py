@@ -7,7 +7,6 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from loanbook.schemas import DELIVERIES, TAPE_COLUMNS
 from loanbook.sources import deliveries as dl
@@ -80,7 +79,7 @@ def test_winner_is_newest_file_then_name_then_line(spark):
         [r("A_20230630.CSV", 1, "+1,00", 10), r("B_20230630.CSV", 1, "+2,00", 10), r("A_20230630.CSV", 2, "+3,00", 5)],
         DELIVERIES,
     )
-    w = dl.winning_rows(dl.clean_deliveries(d), d).collect()
+    w = dl.winning_rows(dl.parse_delivery_lines(d)).collect()
     assert [(x["file_name"], x["balance"]) for x in w] == [("B_20230630.CSV", D("2.00"))]
 
 
@@ -92,7 +91,7 @@ def test_upsert_replaces_only_delivered_keys(spark):
     base = [tape_row(42, "2023-06-30", balance=1), tape_row(42, "2023-06-30", balance=1), tape_row(7, "2023-06-30")]
     tape = spark.createDataFrame(base, TAPE)
     d = spark.createDataFrame([("F_20230630.CSV", 1, line(), dt.datetime(2023, 7, 1))], DELIVERIES)
-    winners = dl.winning_rows(dl.clean_deliveries(d), d)
+    winners = dl.winning_rows(dl.parse_delivery_lines(d))
     merged = dl.upsert_tape(tape, winners).collect()
     assert sorted((m["baseloanid"], m["balance"]) for m in merged) == [(7, D("0.00")), (42, D("1234.50"))]
     again = dl.upsert_tape(spark.createDataFrame([tuple(m) for m in merged], TAPE), winners).collect()
@@ -104,11 +103,78 @@ def test_restatement_lists_changed_columns(spark):
 
     from loanbook.schemas import TAPE
 
-    parsed = dl.clean_deliveries(spark.createDataFrame([("F_20230630.CSV", 1, line(), dt.datetime(2023, 7, 1))], DELIVERIES))
-    winner = parsed.first()
+    parsed = dl.parse_delivery_lines(spark.createDataFrame([("F_20230630.CSV", 1, line(), dt.datetime(2023, 7, 1))], DELIVERIES))
+    winner = dl.winning_rows(parsed).first()
     old = list(winner[: len(TAPE_COLUMNS)])
     old[TAPE_COLUMNS.index("balance")] = D("1.00")
     old[TAPE_COLUMNS.index("npl_flag")] = None
     tape = spark.createDataFrame([tuple(old), tape_row(5, "2023-06-30")], TAPE)
-    out = dl.restated_delivery_rows(tape, dl.winning_rows(parsed, parsed.withColumn("received_at", F.current_timestamp()))).collect()
+    out = dl.restated_delivery_rows(tape, dl.winning_rows(parsed)).collect()
     assert [x["changed_columns"] for x in out] == [["balance", "npl_flag"]]
+
+
+def test_upsert_keeps_rows_without_date_or_id(spark):
+    from helpers import tape_row
+
+    from loanbook.schemas import TAPE
+
+    sent = [line(), line(date="00000000"), line(loanid=""), line(date="00000000", balance="+0000007,00")]
+    rows = [("F_20230630.CSV", n, text, dt.datetime(2023, 7, 1)) for n, text in enumerate(sent, 1)]
+    winners = dl.winning_rows(dl.parse_delivery_lines(spark.createDataFrame(rows, DELIVERIES)))
+    merged = dl.upsert_tape(spark.createDataFrame([tape_row(7, "2023-06-30")], TAPE), winners)
+    for _ in range(2):  # a second upsert replaces the same keys
+        found = sorted((str(m["date"]), str(m["loanid"])[-6:], m["balance"]) for m in merged.collect())
+        assert [(d, b) for d, _, b in found if d == "None"] == [("None", D("7.00"))]
+        assert len(found) == 4
+        merged = dl.upsert_tape(merged, winners)
+
+
+def test_ingest_reads_a_table_in_parts_and_resumes(spark, scratch):
+    from loanbook import jobs
+
+    rows = [("F_20230630.CSV", n, line() if n else HEADER, dt.datetime(2023, 7, 1)) for n in range(9)]
+    table = f"{scratch}/book/tape_deliveries.parquet"
+    spark.createDataFrame(rows, DELIVERIES).repartition(3).write.parquet(table)
+    assert jobs.ingest_dynamic_tape(spark, f"{scratch}/book", f"{scratch}/tape").count() == 8
+    late = [("F_20230731.CSV", 1, line(date="20230731"), dt.datetime(2023, 8, 1))]
+    spark.createDataFrame(late, DELIVERIES).write.mode("append").parquet(table)
+    assert jobs.ingest_dynamic_tape(spark, f"{scratch}/book", f"{scratch}/tape").count() == 9
+    counts = spark.read.parquet(f"{scratch}/tape/line_counts").collect()
+    assert sorted((c["file_name"], c["n_lines"], c["running_lines"]) for c in counts) == [
+        ("F_20230630.CSV", 8, 8),
+        ("F_20230731.CSV", 1, 9),
+    ]
+
+
+def test_ingest_reads_a_single_file_and_refuses_a_missing_table(spark, scratch, data_dir):
+    from loanbook import jobs
+
+    loaded = jobs.ingest_dynamic_tape(spark, str(data_dir / "sf0.001")).count()
+    deliveries = spark.read.parquet(str(data_dir / "sf0.001" / "tape_deliveries.parquet"))
+    assert loaded == dl.clean_deliveries(deliveries).count() > 0
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        jobs.ingest_dynamic_tape(spark, scratch)
+
+
+def test_extracts_keep_text_unchanged(spark, scratch):
+    from helpers import tape_row
+
+    from loanbook.plans import extracts
+    from loanbook.schemas import EXTRACT_COLUMNS, TAPE
+
+    texts = ["  92 sofferenza  ", 'a "b", c', "back\\slash", "", None, '"', "è;|"]
+    rows = [tape_row(i, "2023-06-30", closure_type=t) for i, t in enumerate(texts)]
+    given = spark.createDataFrame(rows, TAPE).select(*EXTRACT_COLUMNS)
+    extracts.write_delimited(given, f"{scratch}/extract")
+    assert sorted(map(str, extracts.read_extract(spark, f"{scratch}/extract").collect())) == sorted(map(str, given.collect()))
+
+
+def test_static_dates_are_eight_digits(spark):
+    from loanbook.schemas import STATIC_RAW_COLUMNS
+    from loanbook.sources.static import clean_static_tape
+
+    dates = ["20150130", "-20150130", "+120150130", "00000000", "20150230", None]
+    rows = [tuple(d if c == "origination_date" else None for c in STATIC_RAW_COLUMNS) for d in dates]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in STATIC_RAW_COLUMNS))
+    found = [r["origination_date"] for r in clean_static_tape(raw).collect()]
+    assert found == [dt.date(2015, 1, 30), None, None, None, None, None]
