@@ -128,7 +128,8 @@ def with_word_scores(docs: DataFrame, learned: Column, text: str = "text") -> Da
     tokens of these) and ``base_score``, the sum of the log10 of the tokens'
     smoothed shares.
 
-    A-Z count as lower case; a null text counts as empty.  A row is known by a
+    A-Z count as lower case; a null text counts as empty and columns of these names
+    are replaced.  A row is known by a
     64-bit hash of its doc_id and text, so repeated rows score alike.
     """
     row = F.xxhash64("doc_id", text)
@@ -147,7 +148,8 @@ def with_word_scores(docs: DataFrame, learned: Column, text: str = "text") -> Da
     share = np.log10((tokens or 0) + SMOOTHING * ((words or 0) + 1))
     scores = sums.groupBy(F.col("row").alias("_row")).agg(*(F.first(c).alias(c) for c in ("n_tokens", "n_known", "log_counts")))
     return (
-        docs.withColumn("_key", row)
+        docs.drop("n_tokens", "n_known", "train_tokens", "base_score")
+        .withColumn("_key", row)
         .join(scores, F.col("_key") == F.col("_row"), "left")
         .withColumns(
             {
