@@ -25,15 +25,17 @@ COMMON_WORDS = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits of the rules.  Histograms are compared only when they count
-    enough characters or words to be told from chance."""
+    """Limits of the rules.  Histograms are compared only when a text has
+    enough characters or words to be told from chance.  Both distances are
+    limited between ordinary prose (99% of it under 0.14 for characters and
+    0.19 for words) and symbol junk or bare word lists."""
 
     min_words: int = 50
     max_repeated_percent: int = 50
     min_chars: int = 400
-    max_class_distance: float = 0.35
-    min_common_words: int = 60
-    max_word_distance: float = 0.75
+    max_class_distance: float = 0.26
+    min_compared_words: int = 100
+    max_word_distance: float = 0.22
     common_words: tuple[str, ...] = tuple(dict.fromkeys(COMMON_WORDS.split()))
 
 
@@ -77,7 +79,7 @@ def _repeated_words(words: Column) -> Column:
 def text_features(docs: DataFrame, text: str = "text", rules: QualityRules = RULES) -> DataFrame:
     """Counts of every text: the plain rules' numbers, ``classes`` (characters
     that are upper case, digits, punctuation, white space, other) and
-    ``common`` (how often each common word occurs)."""
+    ``common`` (how often each common word occurs, then all other words)."""
     body = F.coalesce(F.col(text), F.lit(""))
     without = lambda pattern: F.length(body) - F.length(F.regexp_replace(body, pattern, ""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -86,6 +88,10 @@ def text_features(docs: DataFrame, text: str = "text", rules: QualityRules = RUL
     def occurrences(words: Column, word: str) -> Column:
         return F.size(F.filter(words, lambda w: w == word)).cast("double")
 
+    def histogram(found: Column) -> Column:
+        others = (F.size("words") - F.size(found)).cast("double")
+        return F.array(*(occurrences(found, word) for word in rules.common_words), others)
+
     counted = docs.select(
         "doc_id",
         "lang",
@@ -112,7 +118,7 @@ def text_features(docs: DataFrame, text: str = "text", rules: QualityRules = RUL
         "n_dup_lines",
         _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.transform(F.array("upper", "digits", "marks", spaces, other), lambda n: n.cast("double")).alias("classes"),
-        _let(listed, lambda found: F.array(*(occurrences(found, word) for word in rules.common_words))).alias("common"),
+        _let(listed, histogram).alias("common"),
     )
 
 
@@ -131,7 +137,7 @@ def language_references(features: DataFrame, rules: QualityRules = RULES) -> Dat
     """Summed histograms of all texts of each language."""
     sums = lambda name, n: F.array(*(F.sum(F.col(name)[i]) for i in range(n)))
     return features.groupBy("lang").agg(
-        sums("classes", 5).alias("usual_classes"), sums("common", len(rules.common_words)).alias("usual_common")
+        sums("classes", 5).alias("usual_classes"), sums("common", len(rules.common_words) + 1).alias("usual_common")
     )
 
 
@@ -150,7 +156,7 @@ def judge_documents(docs: DataFrame, text: str = "text", rules: QualityRules = R
     joined = features.join(usual, F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
     class_distance = F.when(F.col("chars") >= rules.min_chars, divergence(F.col("classes"), F.col("usual_classes")))
     word_distance = F.when(
-        _total(F.col("common")) >= rules.min_common_words, divergence(F.col("common"), F.col("usual_common"))
+        F.col("n_words") >= rules.min_compared_words, divergence(F.col("common"), F.col("usual_common"))
     )
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
