@@ -18,7 +18,6 @@ from loanbook.runtime import cut_lineage
 # A rule names a host, with its subdomains, and the start of a path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-SUFFIX_SLOTS = 4096
 FEATURES = ["chars", "host_chars", "host_parts", "depth", "digit_share", "mark_share", "entropy", "parameters"]
 SUFFIX_FEATURES = ["suffix_pages", "suffix_bad_share"]
 
@@ -41,8 +40,8 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def lexical_features(pages: DataFrame, url: str = "url") -> DataFrame:
-    """Adds the ``FEATURES`` of an address and ``suffix``, the slot of the last
-    three parts of its host; a null address counts as empty."""
+    """Adds the ``FEATURES`` of an address and ``suffix``, the last three
+    parts of its host; a null address counts as empty."""
     body = F.coalesce(F.col(url), F.lit(""))
     count = lambda pattern: F.length(F.regexp_replace(body, pattern, ""))
     n = F.greatest(F.length(body), F.lit(1))
@@ -59,7 +58,7 @@ def lexical_features(pages: DataFrame, url: str = "url") -> DataFrame:
             "mark_share": count("[A-Za-z0-9]+") / n,
             "entropy": entropy,
             "parameters": F.size(F.filter(F.split(F.regexp_extract(body, r"\?([^#]*)", 1), "&"), lambda p: p != "")),
-            "suffix": F.pmod(F.xxhash64(F.substring_index("host", ".", -3)), F.lit(SUFFIX_SLOTS)),
+            "suffix": F.substring_index("host", ".", -3),
         }
     )
 
@@ -73,6 +72,7 @@ def train_url_model(
     out of its suffix statistics."""
     own = F.col("suffix_bad") - F.col("bad")
     rows = _with_suffixes(labelled.orderBy("pick", "chars", "bad").limit(max_rows), suffixes, own, F.col("suffix_labelled") - 1)
+    rows = rows.repartition(1).sortWithinPartitions("pick", "chars", "bad")  # a run again learns alike
     rows = cut_lineage(rows.select("bad", *FEATURES, *SUFFIX_FEATURES))
     if rows.select("bad").distinct().count() < 2:
         return None
@@ -82,9 +82,9 @@ def train_url_model(
 
 
 def _with_suffixes(rows: DataFrame, suffixes: DataFrame, bad: Column, labelled: Column) -> DataFrame:
-    """Joins the statistics of at most ``SUFFIX_SLOTS`` slots; the share of bad
-    addresses is drawn towards the overall share by five made-up labels."""
-    joined = rows.join(F.broadcast(suffixes), "suffix", "left")
+    """Joins the statistics of each suffix; the share of bad addresses is drawn
+    towards the overall share by five made-up labels."""
+    joined = rows.join(suffixes, "suffix", "left")
     share = (bad + 5 * F.col("overall_bad_share")) / (labelled + 5)
     return joined.withColumns({"suffix_pages": F.log2("suffix_rows"), "suffix_bad_share": share})
 
