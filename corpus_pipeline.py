@@ -38,9 +38,15 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of the smallest id of each near-duplicate group."""
-    first = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(first.distinct(), F.col("doc_id") == F.col("_id"), "left_semi")
+    """One row of each near-duplicate group: that of the smallest id, null ids
+    last.  Rows are told apart by a written number, as ids may be null or repeat."""
+    folder = work_folder(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = near_duplicates(numbered.select(key.alias("doc_id"), "text"))
+    first = groups.where("doc_id._row = component_id._row").select("doc_id._row")
+    return numbered.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
