@@ -21,7 +21,9 @@ from loanbook.plans import curves, delinquency, extracts, model, quality, rate_r
 from loanbook.runtime import work_folder
 from loanbook.schemas import STATIC, TAPE, TAPE_COLUMNS
 from loanbook.sources import deliveries as dl
-from loanbook.sources.static import clean_static_tape
+from loanbook.sources.clean_files import read_clean_files, write_clean_files
+from loanbook.sources.delimited import write_delimited
+from loanbook.sources.static import clean_static_tape, read_static_text
 from loanbook.sources.tables import Book, table_path
 from loanbook.streaming.deliveries import read_loaded_tape, read_quarantine, run_delivery_ingest
 
@@ -297,6 +299,14 @@ def delivery_line_counts(spark: SparkSession, book_dir: str) -> DataFrame:
     return dl.delivery_line_counts(book(spark, book_dir).tape_deliveries)
 
 
+def write_clean_tape(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Writes the accepted delivery rows as comma-separated text, one output
+    per delivery file, and returns them as read back."""
+    folder = work_folder(spark, "clean-tape")
+    write_clean_files(book(spark, book_dir).tape_deliveries, folder)
+    return read_clean_files(spark, folder)
+
+
 def late_delivery_rows(spark: SparkSession, book_dir: str) -> DataFrame:
     return dl.late_delivery_rows(dl.clean_deliveries(book(spark, book_dir).tape_deliveries))
 
@@ -327,19 +337,27 @@ def ingest_static_tape(spark: SparkSession, book_dir: str) -> DataFrame:
     return spark.read.schema(STATIC).parquet(folder)
 
 
+def load_static_file(spark: SparkSession, path: str) -> DataFrame:
+    """Cleans the bank's static text file at ``path``, writes the typed accounts
+    to a new table and returns them."""
+    folder = work_folder(spark, "static-file")
+    clean_static_tape(read_static_text(spark, path)).write.parquet(folder)
+    return spark.read.schema(STATIC).parquet(folder)
+
+
 # Investor deliverables
 
 
 def payment_history_extract(spark: SparkSession, book_dir: str) -> DataFrame:
     """Writes the investor extract as delimited text and returns it as read back."""
     folder = work_folder(spark, "extract")
-    extracts.write_delimited(extracts.payment_history_extract(book(spark, book_dir)), folder)
+    write_delimited(extracts.payment_history_extract(book(spark, book_dir)), folder)
     return extracts.read_extract(spark, folder)
 
 
 def payment_history_since(spark: SparkSession, book_dir: str) -> DataFrame:
     folder = work_folder(spark, "extract-since")
-    extracts.write_delimited(extracts.payment_history_since(book(spark, book_dir)), folder)
+    write_delimited(extracts.payment_history_since(book(spark, book_dir)), folder)
     return extracts.read_extract(spark, folder)
 
 

@@ -10,18 +10,10 @@ from pyspark.sql import functions as F
 from loanbook.operators.scope import in_scope
 from loanbook.runtime import cut_lineage
 from loanbook.schemas import EXTRACT, EXTRACT_COLUMNS
+from loanbook.sources.delimited import read_delimited, write_delimited
 from loanbook.sources.tables import Book
 
 
-EMPTY = "\0"  # stands for empty text while reading, which Spark would take for NULL
-TEXT_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-
 def payment_history_extract(book: Book) -> DataFrame:
     """Every loaded row of the analysed product, repeats kept, with the 23
     agreed fields in the agreed order.  Only those columns are read."""
@@ -35,17 +27,9 @@ def payment_history_since(book: Book, after: dt.date | None = None) -> DataFrame
     return payment_history_extract(book).filter(F.col("date") > F.lit(after))
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Writes ``df`` as delimited text with a header line, one file per task.
-    Text keeps its spaces, quotation marks and backslashes; empty text is
-    written as ``""`` and NULL as nothing."""
-    df.write.mode("overwrite").options(sep=sep, **TEXT_OPTIONS).csv(path)
-
-
-def read_extract(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Reads an extract written by :func:`write_delimited` with its schema."""
-    rows = spark.read.schema(EXTRACT).options(sep=sep, emptyValue=EMPTY, **TEXT_OPTIONS).csv(path)
-    return rows.replace(EMPTY, "")
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """The extract as read back from the text written to ``path``."""
+    return read_delimited(spark, path, EXTRACT)
 
 
 def write_report_pack(book: Book, out_dir: str) -> DataFrame:
@@ -66,7 +50,7 @@ def write_report_pack(book: Book, out_dir: str) -> DataFrame:
 
     def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         written = spark.read.parquet(path)
         manifest.append((name, written.count()))
         return written

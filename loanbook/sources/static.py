@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions.loanid import id_parts
@@ -18,14 +18,24 @@ NUMBERS = {"original_ltv": RATE, "original_principal_balance": MONEY}
 DATES = ("origination_date", "maturity_date")
 
 
-def read_static_text(spark, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Reads a raw static file: ``;``-separated, no quoting, the first 15
-    fields named by the header line, every field as text."""
-    raw = spark.read.option("sep", ";").option("quote", "").option("header", True).option(
-        "encoding", encoding
-    ).option("inferSchema", False).csv(path)
-    first = raw.columns[: len(STATIC_RAW_COLUMNS)]
-    return raw.select(*[F.col(f"`{c}`").cast("string").alias(n) for c, n in zip(first, STATIC_RAW_COLUMNS)])
+def read_static_text(spark: SparkSession, path: str) -> DataFrame:
+    """The raw static file at ``path``, every field as text.
+
+    The first line names the fields, so they may come in any order; of every
+    line the first 15 fields count and any later ones are dropped.  Fields are
+    separated by ``;`` and lines by line feeds, and nothing else is special.
+    Blank lines and repeats of the header line hold no account.  A file that
+    is missing, or whose header lacks a field, is an error.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    header = lines.where("_metadata.file_block_start = 0").first()
+    names = [n.strip().lower() for n in header["value"].lstrip("\ufeff").split(";")] if header else []
+    names = names[: len(STATIC_RAW_COLUMNS)]
+    if missing := set(STATIC_RAW_COLUMNS) - set(names):
+        raise ValueError(f"the header of {path} lacks {', '.join(sorted(missing))}")
+    data = lines.where((F.col("value") != header["value"]) & (F.trim("value") != ""))
+    fields = data.select(F.split("value", ";", -1).alias("f"))
+    return fields.select(*[F.get("f", F.lit(names.index(c))).alias(c) for c in STATIC_RAW_COLUMNS])
 
 
 def clean_static_tape(raw: DataFrame) -> DataFrame:

@@ -161,11 +161,12 @@ def test_extracts_keep_text_unchanged(spark, scratch):
 
     from loanbook.plans import extracts
     from loanbook.schemas import EXTRACT_COLUMNS, TAPE
+    from loanbook.sources.delimited import write_delimited
 
-    texts = ["  92 sofferenza  ", 'a "b", c', "back\\slash", "", None, '"', "è;|"]
+    texts = ["  92 sofferenza  ", 'a "b", c', "back\\slash", "", None, '"', "è;|", "two\nlines", "a\rb\r\n", "\n", '"\n"']
     rows = [tape_row(i, "2023-06-30", closure_type=t) for i, t in enumerate(texts)]
     given = spark.createDataFrame(rows, TAPE).select(*EXTRACT_COLUMNS)
-    extracts.write_delimited(given, f"{scratch}/extract")
+    write_delimited(given, f"{scratch}/extract")
     assert sorted(map(str, extracts.read_extract(spark, f"{scratch}/extract").collect())) == sorted(map(str, given.collect()))
 
 
