@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loanbook.llm import (
     context_tree,
     decontamination,
+    histogram_packing,
     line_templates,
     packing,
     quality,
@@ -46,6 +47,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_path())
 
 
+def fitted_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document piece in training sequences of 4096 tokens, by a
+    tokenizer that drops white space."""
+    docs = table(spark, tables_dir, "documents")
+    return histogram_packing.pack_by_histogram(docs, tokenizer_path("word_bpe_49k.json"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, tables_dir, "documents"))
