@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 
+import regex
 import tiktoken
+from tokenizers import Tokenizer
 
 # Unicode's White_Space characters, which is what \s means to the tokenizers.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -60,3 +63,44 @@ def fast_encoding(tokenizer_json: str) -> tiktoken.Encoding:
         mergeable_ranks={bytes(names[c] for c in token): i for token, i in vocab.items() if token not in special},
         special_tokens=special,
     )
+
+
+WORD_PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
+ASCII_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+END, END_MARK = "</w>", "\0"
+
+
+class WordEncoding:
+    """Ids of text between white space under a tokenizer file that lower-cases,
+    drops white space and marks the ends of words.
+
+    The vocabulary runs in tiktoken, with a byte for the end mark, which is
+    several times faster than the file's own library.  Text that holds this
+    byte or may hold a special token goes to that library.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        spec = json.loads(tokenizer_json)
+        special = {t["content"] for t in spec["added_tokens"]}
+        self.special = {t[0] for t in special} | {END_MARK}
+        self.library = Tokenizer.from_str(tokenizer_json)
+        names, ranks = byte_names(), {}
+        for token, i in spec["model"]["vocab"].items():
+            if token not in special:
+                ends = token.endswith(END) and token != END
+                body = bytes(names[c] for c in (token[: -len(END)] if ends else token))
+                ranks[body + END_MARK.encode() * ends] = i
+        self.fast = tiktoken.Encoding(
+            "words", pat_str=f"[^{END_MARK}]+{END_MARK}", mergeable_ranks=ranks, special_tokens={}
+        )
+
+    def encode(self, word: str) -> list[int]:
+        if word.isascii() and word.isalpha():
+            return self.fast.encode_ordinary(word.lower() + END_MARK)
+        if not self.special.isdisjoint(word):
+            return self.library.encode(word, add_special_tokens=False).ids
+        if word.isascii():
+            pieces = ASCII_PIECE.findall(word.lower())
+        else:  # character by character, as lower case may depend on neighbours
+            pieces = WORD_PIECE.findall("".join(map(str.lower, unicodedata.normalize("NFC", word))))
+        return self.fast.encode_ordinary(END_MARK.join(pieces) + END_MARK)

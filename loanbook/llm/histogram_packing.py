@@ -11,6 +11,7 @@ documents that is set aside for it.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections import deque
@@ -22,9 +23,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from loanbook.llm.bpe import WHITE
+from loanbook.llm.bpe import WHITE, WordEncoding
 from loanbook.runtime import cut_lineage
 
 ID_BYTES = 4
@@ -44,13 +44,14 @@ class WordIds(dict):
     repeats its words, so most are looked up; the table starts anew when full.
     """
 
-    FULL, LONGEST = 500_000, 64
+    FULL, LONGEST = 1_000_000, 64
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.encoding = WordEncoding(tokenizer_json)
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        found = self.encoding.encode(word)
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(word) <= self.LONGEST:
             if len(self) >= self.FULL:
                 self.clear()
@@ -59,7 +60,7 @@ class WordIds(dict):
 
     def encode(self, text: str) -> bytes:
         words = _NOT_WHITE.findall(text) if _SEPARATORS.search(text) else text.split()
-        return b"".join([self[w] for w in words])
+        return b"".join(map(self.__getitem__, words))
 
 
 @cache
