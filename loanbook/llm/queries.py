@@ -22,6 +22,7 @@ from loanbook.llm import (
     quality,
     secret_scan,
     simhash,
+    source_audit,
     url_filter,
     word_scores,
 )
@@ -106,6 +107,11 @@ def recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_templates.drop_recurring_lines(docs)
 
 
+def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words."""
+    return source_audit.divergent_sources(table(spark, tables_dir, "documents"))
+
+
 def page_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to take or block every page, by its address.  Pages labelled
     toxic or of low quality show the model what to block."""
