@@ -10,26 +10,43 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cache, cached_property
 
+import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from loanbook.llm.bpe import fast_encoding
 from loanbook.runtime import cut_lineage
 
 ID_BYTES = 4
-_worker: dict[int, tiktoken.Encoding] = {}
 
 
-def _encoding(tokenizer_json: str) -> tiktoken.Encoding:
+class TokenIds:
+    """Token ids of texts, by the vocabulary of a tokenizer file."""
+
+    def __init__(self, tokenizer_json: str):
+        self.spec, self.fast = tokenizer_json, fast_encoding(tokenizer_json)
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_str(self.spec)
+
+    def encode(self, text: str) -> bytes:
+        try:
+            ids = self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of white space too long for its pattern, a million characters or so
+            ids = np.array(self.library.encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4").tobytes()
+
+
+@cache
+def _token_ids(tokenizer_json: str) -> TokenIds:
     """This Python worker's encoding, built once for all its tasks."""
-    key = hash(tokenizer_json)
-    if key not in _worker:
-        _worker[key] = fast_encoding(tokenizer_json)
-    return _worker[key]
+    return TokenIds(tokenizer_json)
 
 
 class BestFitPacker:
@@ -87,12 +104,12 @@ def token_pieces(
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(spec.value)
+        encoding = _token_ids(spec.value)
         for batch in batches:
             rows: list[tuple] = []
             for row, value in enumerate(batch.column(1)):
                 body = value.as_py()
-                ids = encoding.encode_to_numpy(body, allowed_special="all").astype("<u4").tobytes() + end if body else end
+                ids = encoding.encode(body or "") + end
                 total = len(ids) // ID_BYTES
                 start, length = 0, (total - 1) % capacity + 1
                 piece = 0
@@ -117,7 +134,7 @@ def pack_documents(
     tokenizer_path: str,
     capacity: int = 2048,
     open_bins: int = 4096,
-    pieces_per_task: int = 2_000_000,
+    pieces_per_task: int = 50_000,
     end_id: int = 0,
     text: str = "text",
     with_ids: bool = False,
@@ -126,10 +143,10 @@ def pack_documents(
     ``sequence_id`` and ``offset``.  Sequences have no gaps and hold at most
     ``capacity`` tokens.
 
-    Texts are tokenised once; the small piece rows are saved in the shared
-    checkpoint folder and dealt evenly to packing tasks of about
-    ``pieces_per_task`` pieces.  A packer's memory depends on ``open_bins``
-    alone.  Pieces come in waves of about ``open_bins``, chosen by checksum and
+    Texts are tokenised once; the pieces are saved in the shared checkpoint
+    folder and dealt evenly to packing tasks of up to ``pieces_per_task``
+    pieces, so no task grows with the corpus.  A packer's memory depends on
+    ``open_bins`` alone.  Pieces come in waves of about ``open_bins``, chosen by checksum and
     longest first, so that short pieces fill what long ones leave and a task
     that runs again packs alike.  Repeated rows are packed each; an empty table
     gives an empty result.
