@@ -34,7 +34,7 @@ SHARD_TERMS, AT_ONCE = 1 << 17, 1 << 22
 # Terms, and counters, that a task holds before it passes its counts on.
 TERMS, COUNTERS = 1 << 19, 1 << 23
 # Shares that a task holds when it compares sources.
-SHARES = 1 << 20
+SHARES = 1 << 16
 # Bytes of UTF-8 text to terms: letters to lower case, other ASCII to spaces.
 TO_TERMS = bytes(
     b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
