@@ -17,7 +17,7 @@ from loanbook.operators import curation
 from loanbook.operators.measures import loan_month_measures as _measures
 from loanbook.operators.rates import loan_month_rate_types as _rate_types
 from loanbook.operators.states import loan_month_states as _states
-from loanbook.plans import curves, delinquency, extracts, model, quality, rate_reports, summaries
+from loanbook.plans import bridge, cube, curves, delinquency, extracts, model, quality, rate_reports, summaries
 from loanbook.runtime import work_folder
 from loanbook.schemas import STATIC, TAPE, TAPE_COLUMNS
 from loanbook.sources import deliveries as dl
@@ -209,6 +209,14 @@ def exclusion_impact(spark: SparkSession, book_dir: str) -> DataFrame:
     return summaries.exclusion_impact(book(spark, book_dir))
 
 
+def book_cube(spark: SparkSession, book_dir: str) -> DataFrame:
+    return cube.book_cube(book(spark, book_dir))
+
+
+def monthly_balance_bridge(spark: SparkSession, book_dir: str) -> DataFrame:
+    return bridge.monthly_balance_bridge(book(spark, book_dir))
+
+
 def approx_loans_by_month(spark: SparkSession, book_dir: str) -> DataFrame:
     return summaries.approx_loans_by_month(book(spark, book_dir))
 
