@@ -17,12 +17,12 @@ from loanbook.operators import curation
 from loanbook.operators.measures import loan_month_measures as _measures
 from loanbook.operators.rates import loan_month_rate_types as _rate_types
 from loanbook.operators.states import loan_month_states as _states
-from loanbook.plans import bridge, cube, curves, delinquency, extracts, model, quality, rate_reports, summaries
+from loanbook.plans import bridge, cube, curves, delinquency, extracts, lineage, loan_tape, model, quality, rate_reports, summaries
 from loanbook.runtime import work_folder
 from loanbook.schemas import STATIC, TAPE, TAPE_COLUMNS
 from loanbook.sources import deliveries as dl
 from loanbook.sources.clean_files import read_clean_files, write_clean_files
-from loanbook.sources.delimited import write_delimited
+from loanbook.sources.delimited import read_delimited, write_delimited
 from loanbook.sources.static import clean_static_tape, read_static_text
 from loanbook.sources.tables import Book, table_path
 from loanbook.streaming.deliveries import read_loaded_tape, read_quarantine, run_delivery_ingest
@@ -114,6 +114,10 @@ def arrears_summary(spark: SparkSession, book_dir: str) -> DataFrame:
     return delinquency.arrears_summary(book(spark, book_dir))
 
 
+def arrears_by_cohort(spark: SparkSession, book_dir: str) -> DataFrame:
+    return delinquency.arrears_by_cohort(book(spark, book_dir))
+
+
 def arrears_streaks(spark: SparkSession, book_dir: str) -> DataFrame:
     return delinquency.arrears_streaks(book(spark, book_dir).curated)
 
@@ -275,7 +279,7 @@ def origination_date_conflicts(spark: SparkSession, book_dir: str) -> DataFrame:
 
 
 def loan_id_lineage(spark: SparkSession, book_dir: str) -> DataFrame:
-    return quality.loan_id_lineage(book(spark, book_dir).curated)
+    return lineage.loan_id_lineage(book(spark, book_dir).curated)
 
 
 # Deliveries
@@ -353,9 +357,24 @@ def load_static_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATIC).parquet(folder)
 
 
+def build_cohort_dates(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Writes a cohort table made from the static file and returns it.  With
+    ``Book.use_table`` it can take the place of the given one."""
+    folder = work_folder(spark, "cohorts")
+    loan_tape.build_cohort_dates(clean_static_tape(book(spark, book_dir).static_tape)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # Investor deliverables
 
 
+def cutoff_loan_tape(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Writes the loan-level tape as delimited text and returns it as read back."""
+    b, folder = book(spark, book_dir), work_folder(spark, "loan-tape")
+    write_delimited(loan_tape.cutoff_loan_tape(b, clean_static_tape(b.static_tape)), folder)
+    return read_delimited(spark, folder, loan_tape.LOAN_TAPE)
+
+
 def payment_history_extract(spark: SparkSession, book_dir: str) -> DataFrame:
     """Writes the investor extract as delimited text and returns it as read back."""
     folder = work_folder(spark, "extract")

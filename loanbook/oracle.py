@@ -15,7 +15,7 @@ from pathlib import Path
 PACKAGE = Path(__file__).resolve().parent
 FOLDERS = ("operators", "plans", "sources")
 # Building blocks that are not jobs of their own.
-HELPERS = {"cohorts_once", "curve_rows"}
+HELPERS = {"accounts_once", "cohorts_once", "curve_rows"}
 
 
 def sql_files() -> dict[str, str]:

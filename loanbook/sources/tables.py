@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.schemas import TABLES
 
@@ -31,8 +32,11 @@ class Book:
         self.book_dir = book_dir
         self.config = config or DEFAULT
         self._curated = None
+        self._given: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        if name in self._given:
+            return self._given[name]
         return read_table(self.spark, self.book_dir, name)
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -48,6 +52,12 @@ class Book:
             self._curated = curated_tape(self.loan_months)
         return self._curated
 
+    def use_table(self, name: str, table: DataFrame) -> "Book":
+        """Makes analyses read ``table`` in place of the stored one."""
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[name].fields]
+        self._given[name] = table.select(*columns)
+        return self
+
     def use_curated(self, curated: DataFrame) -> "Book":
         """Makes analyses read an already curated (for example materialised) tape."""
         self._curated = curated
