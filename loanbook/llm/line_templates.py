@@ -3,128 +3,114 @@
 The tree has a fixed depth: a line goes to the leaf of its word count and its
 leading words, numbers masked.  Within a leaf, words that few lines have at
 their place are variable fields, which the line's template replaces by a
-wildcard.  A template found in enough documents is boilerplate: one text keeps
-its lines, all others lose them.
+wildcard.  A template found in enough documents is boilerplate, and so is a
+passage of lines that documents share: one text keeps them, all others lose
+them.
+
+Everything is counted over the whole corpus, so results depend neither on how
+rows are dealt to tasks nor on how many lines share a leaf.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
-from xxhash import xxh64_intdigest
 
 from loanbook.runtime import cut_lineage
 
-WILDCARD = b"<*>"
-# A leaf with more lines than both is split: that share of all lines bounds the
-# number of split leaves by 100,000, the number keeps small leaves whole.
-LEAF_SHARE, LEAF_LINES = 1e-5, 2000
+WILDCARD = "<*>"
 
 
 @dataclass(frozen=True)
 class TemplateRules:
-    """A template recurs if its constant words times its documents reach
-    ``evidence``: long passages from the second document on, short phrases
-    only where they are common.  A word is constant at its place if
-    ``word_share`` of the leaf's distinct lines, and at least two, have it.  A
-    line generalises only if ``constant_share`` of its words are constant.
-    Lines under ``min_words`` words are left alone.
+    """A line, template or passage recurs if its constant words times its
+    documents reach ``evidence``: long passages from the second document on,
+    short phrases only where they are common.  A word is constant at its place
+    if ``same_lines`` different lines of the leaf have it there.  A line
+    generalises only if ``constant_share`` of its words are constant.
     """
 
-    min_words: int = 3
     evidence: int = 100
     constant_share: float = 0.6
-    word_share: float = 0.1
+    same_lines: int = 5
 
 
 RULES = TemplateRules()
 
 
-def _lines(docs: DataFrame, text: str, rules: TemplateRules) -> DataFrame:
-    """One row per line: ``source`` (hash of the whole text, so that exact
-    copies count as one document), ``at``, ``line`` and ``leaf``."""
+def _lines(docs: DataFrame, text: str) -> DataFrame:
+    """One row per line that is not blank: ``source`` (hash of the whole text,
+    so that exact copies count as one document), ``at``, ``line``, its hash
+    ``template``, its number of ``words`` and its ``leaf``."""
     lines = docs.select(F.xxhash64(text).alias("source"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     words = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
     leading = F.regexp_replace(F.substring_index("line", " ", 3), "[0-9]+", "0")
-    return lines.where(words >= rules.min_words).select("source", "at", "line", F.xxhash64(words, leading).alias("leaf"))
-
-
-def generalise(lines: list[bytes], leaves: np.ndarray, rules: TemplateRules = RULES) -> list[tuple[bytes, int]]:
-    """Template of each of some distinct ``lines``, and its constant words."""
-    words = [line.split(b" ") for line in lines]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    ends = np.cumsum(lengths)
-    of_line = np.repeat(np.arange(len(words)), lengths)
-    place = np.arange(len(of_line)) - np.repeat(ends - lengths, lengths)
-    ids: dict[bytes, int] = {}
-    word = np.fromiter((ids.setdefault(w, len(ids)) for line in words for w in line), np.int64, len(of_line))
-    _, leaf, lines_of = np.unique(leaves, return_inverse=True, return_counts=True)
-    _, slot = np.unique(leaf[of_line] * (int(lengths.max()) + 1) + place, return_inverse=True)
-    _, same, having = np.unique(slot * len(ids) + word, return_inverse=True, return_counts=True)
-    constant = having[same] >= np.maximum(2, rules.word_share * lines_of[leaf[of_line]])
-    kept = np.add.reduceat(constant, ends - lengths, dtype=np.int64)
-    result = [(line, n) for line, n in zip(lines, lengths.tolist())]
-    for i in np.flatnonzero((kept < lengths) & (kept >= rules.constant_share * lengths)).tolist():
-        mask = constant[ends[i] - lengths[i] : ends[i]].tolist()
-        result[i] = b" ".join([w if c else WILDCARD for w, c in zip(words[i], mask)]), int(kept[i])
-    return result
-
-
-def _whole_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows, sorted by leaf, in tables that do not split a leaf."""
-    rest: list[pa.RecordBatch] = []
-    for batch in batches:
-        leaf = batch.column("leaf").to_numpy()
-        if not len(leaf):
-            continue
-        last = int(np.flatnonzero(leaf != leaf[-1])[-1]) + 1 if leaf[0] != leaf[-1] else 0
-        if rest and (last or rest[-1].column("leaf")[-1].as_py() != leaf[0]):
-            yield pa.Table.from_batches([*rest, batch.slice(0, last)])
-            rest = []
-        elif last:
-            yield pa.Table.from_batches([batch.slice(0, last)])
-        rest.append(batch.slice(last))
-    if rest:
-        yield pa.Table.from_batches(rest)
-
-
-def _templates(rules: TemplateRules):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_leaves(batches):
-            leaf, source = table["leaf"].to_numpy(), table["source"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, leaf[1:] != leaf[:-1]])
-            several = np.minimum.reduceat(source, starts) < np.maximum.reduceat(source, starts)
-            shared = np.flatnonzero(np.repeat(several, np.diff(np.r_[starts, len(leaf)])))
-            if not len(shared):
-                continue
-            table, leaf = table.take(pa.array(shared)), leaf[shared]
-            coded = pc.dictionary_encode(table["line"].combine_chunks())
-            which = coded.indices.to_numpy()
-            leaf_of = np.empty(len(coded.dictionary), np.int64)
-            leaf_of[which] = leaf
-            lines = coded.dictionary.to_pylist()
-            found = generalise(lines, leaf_of, rules)
-            exact = np.array([xxh64_intdigest(line) for line in lines], np.uint64).view(np.int64)
-            general = np.array([xxh64_intdigest(t) for t, _ in found], np.uint64).view(np.int64)
-            constant = np.array([n for _, n in found], np.int64)
-            length = np.array([line.count(b" ") + 1 for line in lines], np.int64)
-            wider = general[which] != exact[which]  # the line itself is a template too
-            source, at = table["source"].to_numpy(), table["at"].to_numpy()
-            both = lambda a, b: pa.array(np.concatenate((a, b[wider])))
-            yield pa.RecordBatch.from_arrays(
-                [both(source, source), both(at, at), both(exact[which], general[which]), both(length[which], constant[which])],
-                names=["source", "at", "template", "words"],
-            )
-
-    return run
+    return lines.where(F.trim("line") != "").select(
+        "source",
+        "at",
+        "line",
+        F.xxhash64("line").alias("template"),
+        words.alias("words"),
+        F.xxhash64(words, leading).alias("leaf"),
+    )
+
+
+def _shared(found: DataFrame) -> DataFrame:
+    """Templates of two or more texts: ``n`` texts, and the ``keeper``, which is
+    one of them."""
+    texts = found.groupBy("template", "source").agg(F.max("words").alias("words"))
+    counted = texts.groupBy("template").agg(
+        F.min("source").alias("keeper"), F.count(F.lit(1)).alias("n"), F.max("words").alias("words")
+    )
+    return counted.where("n > 1")
+
+
+def _generalised(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The lines that have variable fields, with their wider template and its
+    constant words: source, at, template and words."""
+    different = lines.select("leaf", "template").distinct().groupBy("leaf").count()
+    busy = different.where(F.col("count") >= rules.same_lines).select("leaf")
+    busy_lines = cut_lineage(lines.join(busy, "leaf", "left_semi"))
+    places = busy_lines.dropDuplicates(["leaf", "template"]).select(
+        "leaf", "template", "words", F.posexplode(F.split("line", " ")).alias("place", "word")
+    )
+    constant = places.groupBy("leaf", "place", "word").count().where(F.col("count") >= rules.same_lines)
+    kept = F.col("count").isNotNull()
+    field = F.xxhash64("place", F.when(kept, F.col("word")).otherwise(WILDCARD))
+    general = places.join(constant, ["leaf", "place", "word"], "left").groupBy("leaf", "template", "words").agg(
+        F.bit_xor(field).alias("fields"), F.count_if(kept).alias("kept")
+    )
+    general = general.where((F.col("kept") < F.col("words")) & (F.col("kept") >= rules.constant_share * F.col("words")))
+    wider = general.select("leaf", "template", F.xxhash64("leaf", "fields").alias("wider"), "kept")
+    return busy_lines.join(wider, ["leaf", "template"]).select(
+        "source", "at", F.col("wider").alias("template"), F.col("kept").cast("int").alias("words")
+    )
+
+
+def _in_passages(repeated: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Lines of passages that several texts share line by line, where only the
+    passage as a whole is long enough to count: source, at and template.
+
+    ``repeated`` has the lines that occur in several texts.  Blank lines within
+    a passage are passed over.
+    """
+    in_text = Window.partitionBy("source").orderBy("at")
+    near = F.lead("at").over(in_text) - F.col("at") <= 2
+    pairs = repeated.withColumn("pair", F.when(near, F.xxhash64("template", F.lead("template").over(in_text))))
+    pairs = cut_lineage(pairs)
+    texts = pairs.where("pair is not null").select("pair", "source").distinct().groupBy("pair").agg(
+        F.count(F.lit(1)).alias("sharing")
+    )
+    joined = pairs.join(texts.where("sharing > 1"), "pair", "left")
+    starts = F.lag("sharing").over(in_text).isNull().cast("int")
+    runs = joined.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_text))
+    whole = Window.partitionBy("source", "run")
+    evidence = F.sum("words").over(whole) * F.min("sharing").over(whole)
+    return runs.withColumn("evidence", evidence).where(F.col("evidence") >= rules.evidence).select("source", "at", "template")
 
 
 @F.pandas_udf(StringType())
@@ -137,36 +123,28 @@ def _without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", rules: TemplateRules = RULES) -> DataFrame:
-    """``docs`` without the lines whose template recurs across documents, and
-    with ``n_dropped_lines``; a column of that name is replaced.
+    """``docs`` without the lines that recur across documents, by themselves, by
+    their template or in a shared passage, and with ``n_dropped_lines``; a
+    column of that name is replaced.
 
-    Of the texts that share a template one keeps its lines, and so do the exact
+    Of the texts that share a line or template one keeps it, and so do the exact
     copies of that text.  Other lines keep their order and their text.  A text
     of which every line recurs becomes empty; null texts stay null, repeated
     rows are treated alike, and an empty table stays empty.
     """
-    lines = _lines(docs, text, rules)
-    sizes = cut_lineage(lines.groupBy("leaf").agg(F.count("*").alias("n")))
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    most = max(LEAF_LINES, total * LEAF_SHARE)
-    large = sizes.where(F.col("n") > most).select("leaf", F.ceil(F.col("n") / most).alias("parts"))
-    dealt = (
-        lines.join(F.broadcast(large), "leaf", "left")
-        .withColumn("part", F.pmod("source", F.coalesce("parts", F.lit(1))))
-        .repartition("leaf", "part")
-        .select("leaf", "source", "at", F.col("line").cast("binary").alias("line"), "part")
-        .sortWithinPartitions("leaf", "part", "source", "at")
-    )
-    found = cut_lineage(dealt.mapInArrow(_templates(rules), "source long, at int, template long, words long"))
-    recurring = (
-        found.groupBy("template", "source").agg(F.max("words").alias("words"))
-        .groupBy("template").agg(F.min("source").alias("keeper"), F.count("*").alias("n"), F.max("words").alias("words"))
-        .where((F.col("n") > 1) & (F.col("n") * F.col("words") >= rules.evidence))
-    )
-    dropped = (
-        found.join(recurring.select("template", "keeper"), "template")
-        .where("source <> keeper")
-        .groupBy(F.col("source").alias("_source")).agg(F.collect_set("at").alias("_dropped"))
+    lines = _lines(docs, text)
+    exact = cut_lineage(_shared(lines))
+    repeated = cut_lineage(lines.select("source", "at", "template", "words").join(exact.select("template", "keeper"), "template"))
+    general = cut_lineage(_generalised(lines, rules))
+    enough = F.col("n") * F.col("words") >= rules.evidence
+
+    by_line = repeated.join(exact.where(enough).select("template"), "template", "left_semi")
+    by_passage = _in_passages(repeated, rules).join(exact.select("template", "keeper"), "template")
+    by_template = general.join(_shared(general).where(enough).select("template", "keeper"), "template")
+    columns = ["source", "at", "keeper"]
+    found = by_line.select(columns).union(by_passage.select(columns)).union(by_template.select(columns))
+    dropped = found.where("source <> keeper").groupBy(F.col("source").alias("_source")).agg(
+        F.collect_set("at").alias("_dropped")
     )
     joined = docs.drop("n_dropped_lines").withColumn("_text_hash", F.xxhash64(text))
     joined = joined.join(dropped, F.col("_text_hash") == F.col("_source"), "left")
