@@ -113,9 +113,10 @@ def read_turns(formatted: Column, template: ChatTemplate = CHATML) -> Column:
 def formatting_digests(conversations: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
     """What the formatted conversations hold, read back from the output: the
     number and digest of their turns, length and digest of the learned text,
-    and the formatted length."""
+    and the formatted length; and whether the template accepts their order."""
     done = format_conversations(conversations, template).select(
         "conv_id",
+        "valid",
         "formatted",
         read_turns(F.col("formatted"), template).alias("turns"),
         F.array_join(
@@ -130,4 +131,5 @@ def formatting_digests(conversations: DataFrame, template: ChatTemplate = CHATML
         F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
+        "valid",
     )

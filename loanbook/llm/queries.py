@@ -113,11 +113,10 @@ def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether to take or block every page, by its address.  Pages labelled
-    toxic or of low quality show the model what to block."""
-    bad = F.greatest(1 - F.col("quality"), F.col("toxic"))
-    labels = table(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
-    return url_filter.judge_urls(table(spark, tables_dir, "pages"), labels)
+    """Whether to take or block every page, by its address.  The addresses that
+    the rules decide show the model what to block among the others."""
+    pages = table(spark, tables_dir, "pages")
+    return url_filter.judge_urls(pages, url_filter.labels_by_rules(pages))
 
 
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

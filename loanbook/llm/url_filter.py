@@ -19,7 +19,10 @@ from loanbook.runtime import cut_lineage
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = ["chars", "host_chars", "host_parts", "depth", "digit_share", "mark_share", "entropy", "parameters"]
-SUFFIX_FEATURES = ["suffix_pages", "suffix_bad_share"]
+# What sites have in common: the end of their host, and its last two parts with
+# the first folder.
+SUFFIXES = ["suffix", "section"]
+SUFFIX_FEATURES = [f"{s}_{f}" for s in SUFFIXES for f in ("pages", "bad_share")]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -39,9 +42,21 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def decided(rule: Column, rules: dict[str, str]) -> Column:
+    """The verdict of a rule; null without one."""
+    return F.element_at(F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)), rule) if rules else F.lit(None)
+
+
+def labels_by_rules(pages: DataFrame, rules: dict[str, str] = RULES, url: str = "url") -> DataFrame:
+    """page_id and ``bad`` of the addresses that the rules decide, from which the
+    trees can learn what to do with all others."""
+    verdict = decided(matching_rule(*host_and_path(F.col(url)), rules), rules)
+    return pages.select("page_id", (verdict == "block").cast("int").alias("bad")).where("bad IS NOT NULL")
+
+
 def lexical_features(pages: DataFrame, url: str = "url") -> DataFrame:
-    """Adds the ``FEATURES`` of an address and ``suffix``, the last three
-    parts of its host; a null address counts as empty."""
+    """Adds the ``FEATURES`` of an address and its ``SUFFIXES``; a null address
+    counts as empty."""
     body = F.coalesce(F.col(url), F.lit(""))
     count = lambda pattern: F.length(F.regexp_replace(body, pattern, ""))
     n = F.greatest(F.length(body), F.lit(1))
@@ -59,6 +74,7 @@ def lexical_features(pages: DataFrame, url: str = "url") -> DataFrame:
             "entropy": entropy,
             "parameters": F.size(F.filter(F.split(F.regexp_extract(body, r"\?([^#]*)", 1), "&"), lambda p: p != "")),
             "suffix": F.substring_index("host", ".", -3),
+            "section": F.concat(F.substring_index("host", ".", -2), F.regexp_extract("path", "^/?[^/]*", 0), F.lit("/")),
         }
     )
 
@@ -70,8 +86,8 @@ def train_url_model(
     fitted on at most ``max_rows`` labelled rows, those of the lowest hashes.
     None if the labels do not hold both classes.  A row's own label is left
     out of its suffix statistics."""
-    own = F.col("suffix_bad") - F.col("bad")
-    rows = _with_suffixes(labelled.orderBy("pick", "chars", "bad").limit(max_rows), suffixes, own, F.col("suffix_labelled") - 1)
+    chosen = labelled.orderBy("pick", "chars", "bad").limit(max_rows)
+    rows = _with_suffixes(chosen, suffixes, F.col("bad"), F.lit(1))
     rows = rows.repartition(1).sortWithinPartitions("pick", "chars", "bad")  # a run again learns alike
     rows = cut_lineage(rows.select("bad", *FEATURES, *SUFFIX_FEATURES))
     if rows.select("bad").distinct().count() < 2:
@@ -81,12 +97,25 @@ def train_url_model(
     return PipelineModel([features, boosted.fit(features.transform(rows))])
 
 
-def _with_suffixes(rows: DataFrame, suffixes: DataFrame, bad: Column, labelled: Column) -> DataFrame:
-    """Joins the statistics of each suffix; the share of bad addresses is drawn
-    towards the overall share by five made-up labels."""
-    joined = rows.join(suffixes, "suffix", "left")
-    share = (bad + 5 * F.col("overall_bad_share")) / (labelled + 5)
-    return joined.withColumns({"suffix_pages": F.log2("suffix_rows"), "suffix_bad_share": share})
+def _suffix_statistics(known: DataFrame, overall: float) -> DataFrame:
+    """Pages, labels and bad labels of every suffix."""
+    return known.select(F.explode(F.array(*SUFFIXES)).alias("_suffix"), "bad").groupBy("_suffix").agg(
+        F.count("*").alias("_rows"),
+        F.coalesce(F.sum("bad"), F.lit(0.0)).alias("_bad"),
+        F.count("bad").alias("_labelled"),
+        F.lit(overall).alias("_overall"),
+    )
+
+
+def _with_suffixes(rows: DataFrame, suffixes: DataFrame, own_bad: Column, own_labels: Column) -> DataFrame:
+    """Adds the statistics of each suffix, less a row's own labels; the share of
+    bad addresses is drawn towards the overall share by five made-up labels."""
+    for name in SUFFIXES:
+        share = (F.col("_bad") - own_bad + 5 * F.col("_overall")) / (F.col("_labelled") - own_labels + 5)
+        joined = rows.join(suffixes, F.col(name) == F.col("_suffix"), "left")
+        joined = joined.withColumns({f"{name}_pages": F.log2("_rows"), f"{name}_bad_share": share})
+        rows = joined.drop(*suffixes.columns)
+    return rows
 
 
 def judge_urls(
@@ -108,23 +137,15 @@ def judge_urls(
     known = given.join(bad, "page_id", "left")
     known = cut_lineage(known.withColumn("pick", F.xxhash64("page_id", "url")).drop("url"))
     overall = known.agg(F.avg("bad")).first()[0]
-    suffixes = cut_lineage(
-        known.groupBy("suffix").agg(
-            F.count("*").alias("suffix_rows"),
-            F.coalesce(F.sum("bad"), F.lit(0.0)).alias("suffix_bad"),
-            F.count("bad").alias("suffix_labelled"),
-            F.lit(overall or 0.0).alias("overall_bad_share"),
-        )
-    )
+    suffixes = cut_lineage(_suffix_statistics(known, overall or 0.0))
     model = train_url_model(known.where("bad IS NOT NULL"), suffixes, max_training_rows)
-    scored = _with_suffixes(known, suffixes, F.col("suffix_bad"), F.col("suffix_labelled"))
+    scored = _with_suffixes(known, suffixes, F.lit(0), F.lit(0))
     if model is None:
         scored = scored.withColumn("bad_probability", F.lit(0.0))
     else:
         scored = model.transform(scored).withColumn("bad_probability", vector_to_array("probability")[1])
     rule = matching_rule(F.col("host"), F.col("path"), rules)
-    decided = F.element_at(F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)), F.col("rule")) if rules else F.lit(None)
     by_model = F.when(F.col("bad_probability") > 0.5, "block").otherwise("allow")
     return scored.withColumn("rule", rule).select(
-        "page_id", "host", "path", "rule", F.coalesce(decided, by_model).alias("verdict"), "bad_probability"
+        "page_id", "host", "path", "rule", F.coalesce(decided(F.col("rule"), rules), by_model).alias("verdict"), "bad_probability"
     )
