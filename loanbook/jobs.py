@@ -17,7 +17,7 @@ from loanbook.operators import curation
 from loanbook.operators.measures import loan_month_measures as _measures
 from loanbook.operators.rates import loan_month_rate_types as _rate_types
 from loanbook.operators.states import loan_month_states as _states
-from loanbook.plans import bridge, cube, curves, delinquency, extracts, lineage, loan_tape, model, quality, rate_reports, summaries
+from loanbook.plans import bridge, cash_flows, cube, curves, delinquency, extracts, lineage, loan_tape, model, quality, rate_reports, summaries
 from loanbook.runtime import work_folder
 from loanbook.schemas import STATIC, TAPE, TAPE_COLUMNS
 from loanbook.sources import deliveries as dl
@@ -375,6 +375,16 @@ def cutoff_loan_tape(spark: SparkSession, book_dir: str) -> DataFrame:
     return read_delimited(spark, folder, loan_tape.LOAN_TAPE)
 
 
+def live_book_cash_flows(spark: SparkSession, book_dir: str) -> DataFrame:
+    b = book(spark, book_dir)
+    return cash_flows.live_book_cash_flows(b, clean_static_tape(b.static_tape))
+
+
+def cash_flow_backtest(spark: SparkSession, book_dir: str) -> DataFrame:
+    b = book(spark, book_dir)
+    return cash_flows.cash_flow_backtest(b, clean_static_tape(b.static_tape))
+
+
 def payment_history_extract(spark: SparkSession, book_dir: str) -> DataFrame:
     """Writes the investor extract as delimited text and returns it as read back."""
     folder = work_folder(spark, "extract")

@@ -31,6 +31,22 @@ def curated_tape(tape: DataFrame) -> DataFrame:
     return by_loan.withColumn("_versions", versions).filter("_versions = 1").drop("_versions")
 
 
+def save_curated(curated: DataFrame, name: str, path: str, buckets: int | None = None) -> DataFrame:
+    """Saves a curated tape as the table ``name`` at ``path`` and returns it.
+
+    The table is bucketed by base loan and sorted within.  Windows and joins per
+    account or base loan then read their rows as they lie: reports shuffle small
+    results and dimensions, but no tape rows.  ``buckets`` is best a multiple of
+    the cores; by default it is the session's number of shuffle partitions.
+    """
+    spark = curated.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = curated.repartition(buckets, "baseloanid")  # one file per bucket
+    writer = dealt.write.bucketBy(buckets, "baseloanid").sortBy("baseloanid", "loanid", "date")
+    writer.option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def key_versions(tape: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Per key: ``n_rows`` (all rows) and ``n_distinct`` (distinct rows over
     ``columns``, NULL equal to NULL).  Both steps aggregate map-side first."""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.operators.curation import save_curated
 from loanbook.operators.scope import in_scope
-from loanbook.runtime import cut_lineage
 from loanbook.schemas import EXTRACT, EXTRACT_COLUMNS
 from loanbook.sources.delimited import read_delimited, write_delimited
 from loanbook.sources.tables import Book
@@ -37,15 +38,17 @@ def write_report_pack(book: Book, out_dir: str) -> DataFrame:
     (the extract as delimited text, the rest as Parquet) and returns one row
     per report with the number of rows written.
 
-    The curated tape is checkpointed once and shared by all reports.  The balance movement curve is written first, and the
-    prepayment, CPR and CDR curves are read from what was written rather
-    than recomputed from the tape.
+    The curated tape is saved once, bucketed by base loan, and shared by all
+    reports.  The balance movement curve is written first, and the prepayment,
+    CPR and CDR curves are read from what was written rather than recomputed
+    from the tape.
     """
     from loanbook.plans import curves, delinquency, rate_reports, summaries
 
     spark = book.spark
-    book.use_curated(cut_lineage(book.curated))
     root = out_dir.rstrip("/")
+    table = f"curated_tape_{uuid.uuid4().hex}"
+    book.use_curated(save_curated(book.curated, table, f"{root}/curated_tape"))
     manifest = []
 
     def write(name: str, df: DataFrame) -> DataFrame:
@@ -73,4 +76,5 @@ def write_report_pack(book: Book, out_dir: str) -> DataFrame:
     }
     for name, build in reports.items():
         write(name, build())
+    spark.sql(f"DROP TABLE {table}")  # the name alone: its files stay in the pack
     return spark.createDataFrame(manifest, "report string, n_rows bigint")

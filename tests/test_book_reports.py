@@ -126,3 +126,40 @@ def test_arrears_by_cohort_shares(spark, scratch):
         (4, "Charged-off"): (1, 60, 0.6),
         (4, "1-30 Days in Arrears"): (1, 40, 0.4),
     }
+
+
+def test_saved_tape_is_read_as_it_lies(spark, scratch):
+    from loanbook.operators.curation import curated_tape, save_curated
+    from loanbook.operators.measures import loan_month_measures
+    from loanbook.schemas import TAPE
+
+    tape = curated_tape(spark.createDataFrame([tape_row(n % 7, f"2023-0{n % 5 + 1}-28", balance=n) for n in range(35)], TAPE))
+    saved = save_curated(tape, "saved_tape_test", f"{scratch}/tape", buckets=4)
+    assert sorted(map(str, saved.collect())) == sorted(map(str, tape.collect()))
+    measures = loan_month_measures(saved)
+    assert "Exchange" not in measures._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, measures.collect())) == sorted(map(str, loan_month_measures(tape).collect()))
+
+
+def test_backtest_follows_the_same_accounts(spark, scratch):
+    paid = {"principal_due": 10, "principal_received": 30}  # 20 prepaid
+    tape = [
+        tape_row(1, "2022-04-30", balance=120),
+        tape_row(1, "2022-05-31", balance=100),
+        tape_row(1, "2022-06-30", balance=70, **paid),
+        tape_row(1, "2022-07-31", balance=0, closure_type="92 sofferenza"),
+        tape_row(1, "2022-08-31", balance=5, **paid),  # after its default
+        tape_row(2, "2022-05-31", balance=40),
+        tape_row(2, "2022-07-31", balance=None),
+        tape_row(3, "2022-06-30", balance=999, **paid),  # entered later
+        tape_row(4, "2022-05-31", balance=7, closure_type="92 SOFFERENZA"),
+    ]
+    book = Book(spark, write_book(spark, scratch + "/b", tape))
+    from loanbook.plans.cash_flows import cash_flow_backtest
+
+    static = static_rows(spark, [{"loan_id_current": loan_id(n), "maturity_date": "20230331"} for n in (1, 2, 3, 4)])
+    rows = {r["month_ahead"]: r for r in cash_flow_backtest(book, static).collect()}
+    assert sorted(rows) == list(range(1, 13))
+    actual = {k: (r["actual_opening_balance"], r["actual_prepaid"], r["actual_defaulted"]) for k, r in rows.items()}
+    assert actual == {1: (140, 20, 0), 2: (70, 0, 70)} | {k: (0, 0, 0) for k in range(3, 13)}
+    assert rows[1]["opening_balance"] == 140 and rows[10]["opening_balance"] > 0 == rows[11]["opening_balance"]
