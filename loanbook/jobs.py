@@ -17,7 +17,7 @@ from loanbook.operators import curation
 from loanbook.operators.measures import loan_month_measures as _measures
 from loanbook.operators.rates import loan_month_rate_types as _rate_types
 from loanbook.operators.states import loan_month_states as _states
-from loanbook.plans import bridge, cash_flows, cube, curves, delinquency, extracts, lineage, loan_tape, model, quality, rate_reports, summaries
+from loanbook.plans import bridge, cash_flows, cube, curves, delinquency, extracts, issue_log, lineage, loan_tape, model, quality, rate_reports, summaries
 from loanbook.runtime import work_folder
 from loanbook.schemas import STATIC, TAPE, TAPE_COLUMNS
 from loanbook.sources import deliveries as dl
@@ -130,6 +130,10 @@ def recovery_curve(spark: SparkSession, book_dir: str) -> DataFrame:
     return delinquency.recovery_curve(book(spark, book_dir))
 
 
+def npl_recovery_forecast(spark: SparkSession, book_dir: str) -> DataFrame:
+    return delinquency.npl_recovery_forecast(book(spark, book_dir))
+
+
 def loss_severity_by_default_quarter(spark: SparkSession, book_dir: str) -> DataFrame:
     return delinquency.loss_severity_by_default_quarter(book(spark, book_dir))
 
@@ -337,6 +341,12 @@ def upsert_tape_deliveries(spark: SparkSession, book_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).select(*TAPE_COLUMNS)
 
 
+def vendor_issue_log(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Issues that the newest deliveries fixed, left open or brought in."""
+    b = book(spark, book_dir)
+    return issue_log.vendor_issue_log(b.loan_months, upsert_tape_deliveries(spark, book_dir), _winners(b))
+
+
 def restated_delivery_rows(spark: SparkSession, book_dir: str) -> DataFrame:
     b = book(spark, book_dir)
     return dl.restated_delivery_rows(b.curated, _winners(b))
@@ -401,3 +411,10 @@ def payment_history_since(spark: SparkSession, book_dir: str) -> DataFrame:
 def investor_report_pack(spark: SparkSession, book_dir: str) -> DataFrame:
     return extracts.write_report_pack(book(spark, book_dir), work_folder(spark, "pack"))
 
+
+def month_end_refresh(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Merges the deliveries into the tape, quarantines rejected lines, writes
+    every report anew and returns how much of each has changed."""
+    quarantine_delivery_lines(spark, book_dir)
+    tape = upsert_tape_deliveries(spark, book_dir)
+    return extracts.refresh_reports(book(spark, book_dir), tape, work_folder(spark, "month-end"))

@@ -78,3 +78,30 @@ def write_report_pack(book: Book, out_dir: str) -> DataFrame:
         write(name, build())
     spark.sql(f"DROP TABLE {table}")  # the name alone: its files stay in the pack
     return spark.createDataFrame(manifest, "report string, n_rows bigint")
+
+
+def read_report(spark: SparkSession, pack_dir: str, report: str) -> DataFrame:
+    """A report of a pack, as it was written."""
+    path = f"{pack_dir}/{report}"
+    return read_extract(spark, path) if report == "payment_history_extract" else spark.read.parquet(path)
+
+
+def unchanged_rows(before: DataFrame, after: DataFrame) -> int:
+    """Rows that two results have in common, each as often as both hold it."""
+    sides = before.withColumn("_after", F.lit(0)).unionByName(after.withColumn("_after", F.lit(1)))
+    both = sides.groupBy(*before.columns).agg(F.sum("_after").alias("after"), F.count(F.lit(1)).alias("all"))
+    return both.agg(F.sum(F.least("after", F.col("all") - F.col("after")))).first()[0] or 0
+
+
+def refresh_reports(book: Book, new_tape: DataFrame, out_dir: str) -> DataFrame:
+    """Writes the report pack on the tape as it was and on the new one, below
+    ``out_dir``, and returns how many rows each report has, had and kept."""
+    spark, root = book.spark, out_dir.rstrip("/")
+    before = write_report_pack(book, f"{root}/before").collect()
+    refreshed = Book(spark, book.book_dir, book.config).use_table("loan_months", new_tape)
+    after = {r["report"]: r["n_rows"] for r in write_report_pack(refreshed, f"{root}/after").collect()}
+    rows = []
+    for report, n_before in before:
+        same = unchanged_rows(*(read_report(spark, f"{root}/{side}", report) for side in ("before", "after")))
+        rows.append((report, after[report], n_before, same))
+    return spark.createDataFrame(rows, "report string, n_rows bigint, n_before bigint, n_unchanged bigint")

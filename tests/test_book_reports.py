@@ -163,3 +163,50 @@ def test_backtest_follows_the_same_accounts(spark, scratch):
     actual = {k: (r["actual_opening_balance"], r["actual_prepaid"], r["actual_defaulted"]) for k, r in rows.items()}
     assert actual == {1: (140, 20, 0), 2: (70, 0, 70)} | {k: (0, 0, 0) for k in range(3, 13)}
     assert rows[1]["opening_balance"] == 140 and rows[10]["opening_balance"] > 0 == rows[11]["opening_balance"]
+
+
+def test_refresh_tells_what_changed(spark, scratch):
+    from loanbook.plans.extracts import refresh_reports, unchanged_rows
+    from loanbook.schemas import TAPE
+
+    numbers = lambda *n: spark.createDataFrame([(i, None) for i in n], "a int, b string")
+    assert unchanged_rows(numbers(1, 1, 1, 2), numbers(1, 1, 3)) == 2
+    tape = [tape_row(n, "2023-04-30", balance=n) for n in range(1, 6)]
+    cohorts = [(n, day("2015-02-01"), "2015Q1", 0, D("500.00")) for n in range(1, 6)]
+    book = Book(spark, write_book(spark, scratch + "/b", tape, cohorts))
+    new = spark.createDataFrame([*tape[:4], tape_row(5, "2023-04-30", balance=50), tape_row(6, "2023-04-30")], TAPE)
+    found = {r["report"]: tuple(r)[1:] for r in refresh_reports(book, new, f"{scratch}/out").collect()}
+    assert len(found) == 12
+    assert found["payment_history_extract"] == (6, 5, 4)
+    assert found["origination_summary"] == (1, 1, 1)
+    assert found["arrears_summary"] == (1, 1, 0)
+
+
+def test_issue_log_tells_fixed_open_and_new(spark):
+    from loanbook.plans.issue_log import vendor_issue_log
+    from loanbook.schemas import TAPE
+
+    kept = [
+        tape_row(1, "2023-03-31"),
+        tape_row(2, "2023-05-31", dpd=None),
+        tape_row(2, "2023-05-31", dpd=None),
+        tape_row(3, "2023-04-30", balance=10),
+    ]
+    before = [*kept, tape_row(1, "2023-05-31", closure_type="?"), tape_row(4, "2023-05-31"), tape_row(4, "2023-05-31", balance=1)]
+    after = [*kept, tape_row(1, "2023-05-31"), tape_row(1, "2023-04-30"), tape_row(4, "2023-05-31"), tape_row(3, "2023-05-31", balance=7)]
+    winners = [(loan_id(1), day("2023-05-31"), "A"), (loan_id(3), day("2023-05-31"), "B"), (None, day("2023-05-31"), "C")]
+    log = vendor_issue_log(
+        spark.createDataFrame(before, TAPE),
+        spark.createDataFrame(after, TAPE),
+        spark.createDataFrame(winners, "loanid string, date date, file_name string"),
+    )
+    found = {(r["check"], r["loanid"], str(r["date"])): (r["status"], r["file_name"]) for r in log.collect()}
+    assert found == {
+        ("missing_month", loan_id(1), "2023-04-30"): ("fixed", None),
+        ("unknown_closure_type", loan_id(1), "2023-05-31"): ("fixed", "A"),
+        ("duplicate_key", loan_id(2), "2023-05-31"): ("open", None),
+        ("null_dpd", loan_id(2), "2023-05-31"): ("open", None),
+        ("duplicate_key", loan_id(4), "2023-05-31"): ("fixed", None),
+        ("conflicting_key", loan_id(4), "2023-05-31"): ("fixed", None),
+        ("balance_break", loan_id(3), "2023-05-31"): ("new", "B"),
+    }
