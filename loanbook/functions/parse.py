@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 NUMBER_PATTERN = r"^[+-]?[0-9]+(,[0-9]+)?$"
 WHOLE_PATTERN = r"^[+-]?[0-9]+(,0+)?$"
 DATE_PATTERN = r"^[0-9]{8}$"
-ZERO_DATE_PATTERN = r"^0+$"
+ZERO_DATE_PATTERN = r"^(0|00000000)$"
 
 
 def stripped(col: str | Column) -> Column:
@@ -51,7 +51,7 @@ def to_date(s: Column) -> Column:
 
 
 def date_ok(s: Column) -> Column:
-    """The text is NULL, all zeros, or a real calendar date as ``yyyyMMdd``."""
+    """The text is NULL, ``0`` or ``00000000``, or a real calendar date as ``yyyyMMdd``."""
     return (
         s.isNull()
         | s.rlike(ZERO_DATE_PATTERN)

@@ -174,7 +174,8 @@ def perimeter_coverage(book: Book, as_of=None) -> DataFrame:
 
 
 def chf_flag_conflicts(book: Book) -> DataFrame:
-    """Base loans whose cohort CHF flag disagrees with the tape's rate index."""
+    """Base loans whose cohort CHF flag disagrees with the tape's rate index.  A
+    missing flag says nothing, so it is no conflict."""
     per_loan = book.curated.groupBy("baseloanid").agg(
         F.max(is_chf_index().cast("int")).alias("_idx"), F.count(F.lit(1)).alias("n_rows")
     )

@@ -15,6 +15,7 @@ from loanbook.operators.aggregates import annualise, clamp01, dsum, loans_and_su
 from loanbook.operators.curation import cohorts_once, excluded_loans
 from loanbook.operators.measures import with_payment_measures, with_som_balance
 from loanbook.operators.scope import in_scope, keep_listed_loans, with_cohort
+from loanbook.plans.loan_tape import accounts_once
 from loanbook.schemas import SUM, TAPE_COLUMNS
 from loanbook.sources.tables import Book
 
@@ -93,19 +94,6 @@ def cutoff_rows(book: Book, as_of: dt.date | None = None) -> DataFrame:
     return in_scope(book.curated.filter(F.col("date") == F.lit(as_of)), book.config)
 
 
-def static_attributes(static: DataFrame) -> DataFrame:
-    """One attribute row per account of the cleaned static tape: exact
-    repeats collapse, and an account with differing rows is left without
-    attributes."""
-    distinct_rows = static.dropDuplicates()
-    w = Window.partitionBy("loanid")
-    return (
-        distinct_rows.withColumn("_versions", F.count(F.lit(1)).over(w))
-        .filter("_versions = 1")
-        .drop("_versions")
-    )
-
-
 LTV_BANDS = ((50, "0-50"), (60, "50-60"), (70, "60-70"), (80, "70-80"), (90, "80-90"))
 
 
@@ -124,7 +112,7 @@ def pool_stratification(book: Book, static: DataFrame, as_of: dt.date | None = N
     df = cutoff_rows(book, as_of).filter(
         (F.col("balance") > 0) & ~F.coalesce(is_charged_off(), F.lit(False))
     )
-    attrs = static_attributes(static).select("loanid", "property_region", "purpose", "original_ltv")
+    attrs = accounts_once(static).select("loanid", "property_region", "purpose", "original_ltv")
     df = df.join(attrs, "loanid", "left")
     dims = F.array(
         F.struct(F.lit("property_region").alias("dimension"), F.col("property_region").alias("stratum")),

@@ -210,3 +210,27 @@ def test_issue_log_tells_fixed_open_and_new(spark):
         ("conflicting_key", loan_id(4), "2023-05-31"): ("fixed", None),
         ("balance_break", loan_id(3), "2023-05-31"): ("new", "B"),
     }
+
+
+def test_origination_dates_and_flags_that_disagree(spark, scratch):
+    from loanbook.plans.quality import origination_date_conflicts
+    from loanbook.schemas import COHORTS
+
+    dated = lambda n, text: {"loan_id_current": loan_id(n), "origination_date": text}
+    static = static_rows(spark, [dated(1, "20150101"), dated(2, "20150102"), dated(2, "20150102"), dated(3, ""), dated(4, "")])
+    flags = {1: 0, 2: 1, 3: None, 4: 0}
+    cohorts = [(n, day("2015-01-01") if n < 4 else None, "2015Q1", flag, None) for n, flag in flags.items()]
+    found = origination_date_conflicts(static, spark.createDataFrame(cohorts, COHORTS)).collect()
+    assert sorted((r["baseloanid"], str(r["static_origination_date"])) for r in found) == [(2, "2015-01-02"), (3, "None")]
+    tape = [tape_row(n, "2023-05-31", intratedes="SARON COMP. 3 MESI" if n in (1, 2, 3) else "X") for n in flags]
+    folder = write_book(spark, scratch + "/b", tape, cohorts)
+    assert [tuple(r) for r in jobs.chf_flag_conflicts(spark, folder).collect()] == [(1, False, True, 1)]
+
+
+def test_only_two_spellings_of_no_date(spark):
+    from pyspark.sql import functions as F
+
+    from loanbook.functions.parse import date_ok
+
+    texts = spark.createDataFrame([(t,) for t in ("0", "00000000", "0000", "20230531", None)], "t string")
+    assert [r[0] for r in texts.select(date_ok(F.col("t"))).collect()] == [True, True, False, True, True]
