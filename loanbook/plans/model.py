@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from loanbook import config as C
 from loanbook.functions.calendar import month_index
 from loanbook.functions.codes import closure, dpd_ladder
+from loanbook.runtime import cut_lineage
 from loanbook.sources.tables import Book
 
 CELL = ["_dpd_now", "_dpd_worst", "_npl"]
@@ -61,14 +62,19 @@ def default_probability_model(
     charge-off within twelve months, learnt from live rows dated
     ``train_from`` to ``train_to``."""
     rows = _features(book.curated).filter("_live")
-    train = rows.filter(F.col("date").between(F.lit(train_from), F.lit(train_to)))
-    # The book's overall rate is one number; it is fetched as a scalar and
-    # used as a literal, so no join is needed to shrink the cells towards it.
-    prior = train.agg(F.avg("label")).first()[0] or 0.0
-    cells = train.groupBy(*CELL).agg(F.sum("label").alias("_k"), F.count(F.lit(1)).alias("_n"))
+    train = F.col("date").between(F.lit(train_from), F.lit(train_to))
+    scored = F.when(F.col("date") == F.lit(score_at), F.col("loanid"))
+    # One pass over the tape leaves a row per cell and one per scored account.
+    counts = cut_lineage(
+        rows.filter(train | scored.isNotNull())
+        .groupBy(*CELL, scored.alias("loanid"))
+        .agg(F.sum(F.when(train, F.col("label"))).alias("_k"), F.count_if(train).alias("_n"))
+    )
+    k, n = counts.agg(F.sum("_k"), F.sum("_n")).first()
+    prior = k / n if n else 0.0  # the book's overall rate
+    cells = counts.groupBy(*CELL).agg(F.sum("_k").alias("_k"), F.sum("_n").alias("_n")).filter("_n > 0")
     grid = cells.select(
         *CELL, ((F.col("_k") + F.lit(prior_weight * prior)) / (F.col("_n") + F.lit(prior_weight))).alias("score")
     )
-    scored = rows.filter(F.col("date") == F.lit(score_at))
-    out = scored.join(grid, CELL, "left")
+    out = counts.filter("loanid IS NOT NULL").join(grid, CELL, "left")
     return out.select("loanid", F.coalesce(F.col("score"), F.lit(float(prior))).cast("double").alias("score"))

@@ -3,20 +3,29 @@ reconciliations between them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook import config as C
 from loanbook.functions.calendar import month_end_of_index, month_index
 from loanbook.functions.codes import code, is_charged_off, is_chf_index
 from loanbook.functions.parse import stripped
-from loanbook.operators.curation import cohorts_once, excluded_loans, key_versions
+from loanbook.operators.curation import cohorts_once, excluded_loans
 from loanbook.operators.measures import account_window
 from loanbook.operators.scope import in_scope
 from loanbook.schemas import SUM, TAPE_COLUMNS
 from loanbook.sources.tables import Book
 
 
+def _gap() -> tuple[Column, Column]:
+    """The first and last missing month between a row of an account and the row
+    before it, as month indexes; the first is the later one if none is missing.
+    The rows must have distinct dates."""
+    prev = F.lag("date").over(account_window())
+    first = month_index(prev) + F.when(F.last_day(prev) > prev, 0).otherwise(1)
+    return first, month_index("date") - 1
+
+
 def missing_months(tape: DataFrame) -> DataFrame:
     """Month ends strictly inside an account's history with no row.
 
@@ -25,14 +34,10 @@ def missing_months(tape: DataFrame) -> DataFrame:
     come from a lag over the account's distinct dates, with no join.
     """
     dates = tape.select("baseloanid", "loanid", "date").distinct()
-    prev = F.lag("date").over(account_window())
-    df = dates.withColumn("_prev", prev).filter(F.col("_prev").isNotNull())
-    first = month_index("_prev") + F.when(F.last_day("_prev") > F.col("_prev"), 0).otherwise(1)
-    last = month_index("date") - 1
-    gaps = df.filter(first <= last).select(
-        "loanid", F.explode(F.sequence(first, last)).alias("_mi")
-    )
-    return gaps.select("loanid", month_end_of_index("_mi").alias("missing_date"))
+    first, last = _gap()
+    gaps = dates.select("loanid", first.alias("_first"), last.alias("_last")).filter("_first <= _last")
+    months = gaps.select("loanid", F.explode(F.sequence("_first", "_last")).alias("_mi"))
+    return months.select("loanid", month_end_of_index("_mi").alias("missing_date"))
 
 
 def sub_account_overlaps(curated: DataFrame) -> DataFrame:
@@ -43,64 +48,54 @@ def sub_account_overlaps(curated: DataFrame) -> DataFrame:
 
 def tape_quality_report(book: Book) -> DataFrame:
     """One failure count per named check on the loaded tape and the cohort
-    table.  Row-level checks share one pass over the tape."""
-    tape = book.loan_months
-    cohorts = book.cohort_dates
-    keys = key_versions(tape, ["loanid", "date"], TAPE_COLUMNS).agg(
-        F.count_if(F.col("n_rows") > 1).alias("duplicate_key"),
-        F.count_if(F.col("n_distinct") > 1).alias("conflicting_key"),
-    )
-    cohort_keys = (
-        cohorts.groupBy("baseloanid")
-        .count()
-        .agg(F.count_if(F.col("count") > 1).alias("duplicate_cohort_key"))
-    )
-    gaps = missing_months(tape).agg(F.count(F.lit(1)).alias("missing_month"))
+    table.
+
+    All checks share one pass over each table: equal rows are counted first, then
+    the rows of each account-month, then those of each base loan, which meets its
+    rows of the cohort table.
+    """
     ct = code("closure_type")
     rt = code("intratetype")
-    rows = tape.agg(
-        F.count_if(F.col("balance").isNull()).alias("null_balance"),
-        F.count_if(F.col("arrears").isNull()).alias("null_arrears"),
-        F.count_if(F.col("dpd").isNull()).alias("null_dpd"),
-        F.count_if(F.col("closure_type").isNull()).alias("null_closure_type"),
-        F.count_if(ct.isNotNull() & ~ct.isin(*C.KNOWN_CLOSURE_CODES)).alias("unknown_closure_type"),
-        F.count_if(rt.isNotNull() & ~rt.isin(*C.KNOWN_RATE_TYPES)).alias("unknown_rate_type"),
+    row_checks = {
+        "null_balance": F.col("balance").isNull(),
+        "null_arrears": F.col("arrears").isNull(),
+        "null_dpd": F.col("dpd").isNull(),
+        "null_closure_type": F.col("closure_type").isNull(),
+        "unknown_closure_type": ct.isNotNull() & ~ct.isin(*C.KNOWN_CLOSURE_CODES),
+        "unknown_rate_type": rt.isNotNull() & ~rt.isin(*C.KNOWN_RATE_TYPES),
+    }
+    rows = book.loan_months.groupBy(*TAPE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    failures = [F.sum(F.when(failed, F.col("_copies"))).alias(name) for name, failed in row_checks.items()]
+    months = (
+        rows.repartition("baseloanid")
+        .groupBy("baseloanid", "loanid", "date")
+        .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions"), *failures)
     )
-    no_cohort = (
-        tape.select("baseloanid")
-        .distinct()
-        .join(cohorts.select("baseloanid").distinct(), "baseloanid", "left_anti")
-        .agg(F.count(F.lit(1)).alias("no_cohort"))
-    )
-    order = [
-        "duplicate_key",
-        "conflicting_key",
-        "duplicate_cohort_key",
-        "missing_month",
-        "null_balance",
-        "null_arrears",
-        "null_dpd",
-        "null_closure_type",
-        "unknown_closure_type",
-        "unknown_rate_type",
-        "no_cohort",
-    ]
-    parts = [keys, cohort_keys, gaps, rows, no_cohort]
-    out = None
-    for part in parts:
-        long = part.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("n_failures"))
-                        for c in part.columns
-                    ]
-                )
-            )
+    first, last = _gap()
+    loans = (
+        months.withColumn("_missing", F.greatest(last - first + 1, F.lit(0)))
+        .groupBy("baseloanid")
+        .agg(
+            F.count_if(F.col("_rows") > 1).alias("duplicate_key"),
+            F.count_if(F.col("_versions") > 1).alias("conflicting_key"),
+            F.sum("_missing").alias("missing_month"),
+            *[F.sum(name).alias(name) for name in row_checks],
+            F.lit(True).alias("_on_tape"),
         )
-        out = long if out is None else out.unionByName(long)
-    rank = F.array_position(F.array(*[F.lit(c) for c in order]), F.col("check"))
-    return out.select("check", F.coalesce("n_failures", F.lit(0)).alias("n_failures")).orderBy(rank)
+    )
+    cohorts = book.cohort_dates.groupBy("baseloanid").agg(F.count(F.lit(1)).alias("_cohorts"))
+    both = loans.join(cohorts, "baseloanid", "full")
+    checks = {
+        "duplicate_key": F.sum("duplicate_key"),
+        "conflicting_key": F.sum("conflicting_key"),
+        "duplicate_cohort_key": F.count_if(F.col("_cohorts") > 1),
+        "missing_month": F.sum("missing_month"),
+        **{name: F.sum(name) for name in row_checks},
+        "no_cohort": F.count_if(F.col("_on_tape") & F.col("_cohorts").isNull()),
+    }
+    totals = both.agg(*[F.coalesce(n, F.lit(0)).cast("bigint").alias(name) for name, n in checks.items()])
+    lines = [F.struct(F.lit(name).alias("check"), F.col(name).alias("n_failures")) for name in checks]
+    return totals.select(F.inline(F.array(*lines)))
 
 
 def balance_continuity_breaks(curated: DataFrame) -> DataFrame:

@@ -3,31 +3,29 @@
 Rows may arrive in any order and months may arrive late.  A late row can
 change another row's charge-off balance (it becomes that row's previous
 row) and can turn a key into a conflicting restatement, which curation
-drops.  So the stream keeps, per base loan, the set of its distinct rows as
-state (``applyInPandasWithState`` keyed by base loan), and each time a base
-loan receives rows it emits the change of that loan's contribution to every
-summary cell: ``+1``/``-1`` loans and signed sums with counts of non-NULL
-terms, so SQL's NULL rules survive the merge.
+drops.  So the stream keeps, per base loan, the few typed values that the
+summary needs of each account-month (``applyInPandasWithState``).  When rows
+arrive, only their months and the months that follow them in their accounts
+are worked out anew.  The stream emits what changed in each summary cell:
+``+1``/``-1`` loans and signed sums with counts of non-NULL terms, so SQL's
+NULL rules survive the merge.
 
 The contributions of different base loans are independent, so the summary
 is the sum of all deltas.  ``foreachBatch`` adds each batch's deltas to the
-previous summary version and writes version ``batch_id`` with a dynamic
-partition overwrite: a batch replayed after a failure rewrites the same
-version from the same inputs, so a restart never double counts.  The
-summary has one row per month, loan type and bucket, so each merge is
-small however large the book is.
-
-Copies of a row are collapsed in the state, so a base loan's state holds at
-most one entry per distinct row version of its account-months.
+previous summary version and writes version ``batch_id``: a batch replayed
+after a failure rewrites the same version from the same inputs, so a restart
+never double counts.  The summary has one row per month, loan type and bucket,
+so each merge is small however large the book is.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +35,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loanbook import config as C
+from loanbook.functions.codes import arrears_bucket, loan_type_by_index
 from loanbook.operators.curation import excluded_loans
-from loanbook.schemas import SUM, TAPE, TAPE_COLUMNS
+from loanbook.schemas import MONEY, SUM, TAPE, TAPE_COLUMNS
 
+KEPT_VERSIONS = 10  # a reader of a version has that many batches to finish
 KEYS = ["date", "loan_type", "bucket"]
 DELTA = T.StructType(
     [
@@ -56,81 +56,120 @@ DELTA = T.StructType(
     ]
 )
 MEASURES = [f.name for f in DELTA.fields[3:]]
-STATE = T.StructType([T.StructField("rows", T.StringType())])
-
-
-def _code(value):
-    return None if value is None else value.rstrip(" ").upper()
-
-
-def _ladder(dpd) -> str:
-    if dpd is None:
-        return C.NO_DPD
-    (zero, performing), *rungs = C.DPD_LADDER
-    if dpd == zero:
-        return performing
-    for bound, label in rungs:
-        if dpd < bound:
-            return label
-    return C.OVER_360 if dpd > 360 else C.NO_DPD
-
-
-def _dec(value):
-    return None if value is None else Decimal(str(value))
-
-
-def contribution(rows: list[str]) -> dict[tuple, list]:
-    """One base loan's contribution to each summary cell, from its distinct
-    rows (JSON text): curated (conflicting keys dropped), charge-off balance
-    from the account's previous row, then summed per cell."""
-    by_key: dict[tuple, list[dict]] = defaultdict(list)
-    for text in rows:
-        r = json.loads(text, parse_float=Decimal)
-        by_key[(r["loanid"], r["date"])].append(r)
-    curated = sorted((v[0] for v in by_key.values() if len(v) == 1), key=lambda r: (r["loanid"], r["date"]))
-    cells: dict[tuple, list] = {}
-    prev_loan, prev_eom = None, None
-    for r in curated:
-        balance, arrears = _dec(r.get("balance")), _dec(r.get("arrears"))
-        code = _code(r.get("closure_type"))
-        if r["loanid"] != prev_loan:
-            prev_eom = None
-        charged_off = code == C.CHARGED_OFF
-        charge_off = prev_eom if charged_off else Decimal(0)
-        loan_type = C.LOAN_TYPE_CHF if _code(r.get("intratedes")) in C.CHF_INDEX else C.LOAN_TYPE_PL
-        bucket = C.STATE_CHARGED_OFF if charged_off else _ladder(r.get("dpd"))
-        key = (dt.date.fromisoformat(r["date"]), loan_type, bucket)
-        cell = cells.setdefault(key, [1, Decimal(0), 0, Decimal(0), 0, Decimal(0), 0])
-        for i, value in ((1, balance), (3, charge_off), (5, arrears)):
-            if value is not None:
-                cell[i] += value
-                cell[i + 1] += 1
-        prev_loan = r["loanid"]
-        prev_eom = None if balance is None or arrears is None else balance + arrears
-    return cells
-
-
-def _deltas(old: dict, new: dict) -> list[tuple]:
-    zero = [0, Decimal(0), 0, Decimal(0), 0, Decimal(0), 0]
-    out = []
-    for key in set(old) | set(new):
-        a, b = old.get(key, zero), new.get(key, zero)
-        d = [y - x for x, y in zip(a, b)]
-        if any(d):
-            out.append(key + tuple(d))
-    return out
+
+
+class Month(NamedTuple):
+    """What the summary needs of one account-month.  ``version`` is a hash of
+    the whole tape row; it is None once rows of the month have disagreed."""
+
+    version: int | None
+    loan_type: str
+    bucket: str
+    balance: Decimal | None
+    arrears: Decimal | None
+
+
+# One entry per account-month in each list; ``day`` counts from 1970-01-01.
+STATE = T.StructType(
+    [
+        T.StructField(name, T.ArrayType(kind))
+        for name, kind in [
+            ("loanid", T.StringType()),
+            ("day", T.IntegerType()),
+            ("version", T.LongType()),
+            ("loan_type", T.StringType()),
+            ("bucket", T.StringType()),
+            ("balance", MONEY),
+            ("arrears", MONEY),
+        ]
+    ]
+)
+ROW = [f.name for f in STATE.fields]
+
+
+class LoanHistory:
+    """The account-months of one base loan."""
+
+    def __init__(self, rows: Iterable[tuple] = ()):
+        self.accounts: dict[str, dict[int, Month]] = defaultdict(dict)
+        for loanid, day, *month in rows:
+            self.accounts[loanid][day] = Month(*month)
+        self._order_days()
+
+    def _order_days(self) -> None:
+        """Lists the days of each account that curation keeps."""
+        self.days = {a: sorted(d for d, m in months.items() if m.version is not None) for a, months in self.accounts.items()}
+
+    def rows(self) -> list[tuple]:
+        return [(loanid, day, *month) for loanid, months in self.accounts.items() for day, month in months.items()]
+
+    def add(self, rows: Iterable[tuple]) -> set[int]:
+        """Takes in tape rows; returns the days whose summary may change."""
+        changed = set()
+        for loanid, day, *values in rows:
+            month, known = Month(*values), self.accounts[loanid].get(day)
+            if known is None:
+                self.accounts[loanid][day] = month
+            elif known.version in (None, month.version):
+                continue
+            else:
+                self.accounts[loanid][day] = known._replace(version=None)
+            changed.add((loanid, day))
+        self._order_days()
+        touched = {day for _, day in changed}
+        for loanid, day in changed:  # the month after it has a new previous month
+            days = self.days[loanid]
+            touched.update(days[bisect_right(days, day) :][:1])
+        return touched
+
+    def _charge_off(self, loanid: str, day: int) -> Decimal | None:
+        """The account's exposure in the month before a charge-off, else 0."""
+        if self.accounts[loanid][day].bucket != C.STATE_CHARGED_OFF:
+            return Decimal(0)
+        days = self.days[loanid]
+        at = bisect_left(days, day)
+        before = self.accounts[loanid][days[at - 1]] if at else None
+        if before is None or before.balance is None or before.arrears is None:
+            return None
+        return before.balance + before.arrears
+
+    def cells(self, days: set[int]) -> dict[tuple, list]:
+        """The loan's part of each summary cell of these days."""
+        cells: dict[tuple, list] = {}
+        for loanid, months in self.accounts.items():
+            for day in days & months.keys():
+                month = months[day]
+                if month.version is None:
+                    continue
+                cell = cells.setdefault((day, month.loan_type, month.bucket), [1, *[Decimal(0), 0] * 3])
+                for i, value in enumerate((month.balance, self._charge_off(loanid, day), month.arrears)):
+                    if value is not None:
+                        cell[2 * i + 1] += value
+                        cell[2 * i + 2] += 1
+        return cells
+
+
+def changes(known: list[tuple], arrived: Iterable[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """A loan's account-months after some rows arrived, and what that changes in
+    the summary cells."""
+    before, after = LoanHistory(known), LoanHistory(known)
+    days = after.add(arrived)
+    old, new = before.cells(days), after.cells(days)
+    zero = [0, *[Decimal(0), 0] * 3]
+    deltas = []
+    for key in old.keys() | new.keys():
+        delta = [y - x for x, y in zip(old.get(key, zero), new.get(key, zero))]
+        if any(delta):
+            deltas.append((dt.date(1970, 1, 1) + dt.timedelta(key[0]), *key[1:], *delta))
+    return after.rows() if days else known, deltas
 
 
 def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old = json.loads(state.get[0]) if state.exists else []
-    rows = set(old)
-    for pdf in batches:
-        rows.update(pdf["row"])
-    if len(rows) == len(old):
-        return
-    new = sorted(rows)
-    state.update((json.dumps(new),))
-    deltas = _deltas(contribution(old), contribution(new))
+    known = list(zip(*state.get)) if state.exists else []
+    arrived = [row for pdf in batches for row in pdf[ROW].itertuples(index=False, name=None)]
+    months, deltas = changes(known, arrived)
+    if months is not known:
+        state.update(tuple(map(list, zip(*months))))
     if deltas:
         yield pd.DataFrame(deltas, columns=[f.name for f in DELTA.fields])
 
@@ -149,6 +188,8 @@ def _read_versions(spark: SparkSession, summary_dir: str) -> DataFrame:
 
 
 def _merger(summary_dir: str):
+    written: list[int] = []  # versions that this run wrote and has not removed
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         versions = _read_versions(spark, summary_dir).filter(F.col("version") < batch_id)
@@ -159,10 +200,18 @@ def _merger(summary_dir: str):
         merged.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("version").parquet(summary_dir)
+        written.append(batch_id)
+        if len(written) > KEPT_VERSIONS:
+            _remove_version(spark, summary_dir, written.pop(0))
 
     return merge
 
 
+def _remove_version(spark: SparkSession, summary_dir: str, version: int) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{summary_dir}/version={version}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def start_arrears_stream(
     spark: SparkSession,
     rows: DataFrame,
@@ -182,7 +231,16 @@ def start_arrears_stream(
     sold = excluded_loans(exclusions, C.SOLD)
     pop = rows.filter((F.col("productid") == config.product) & (F.col("date") > F.lit(config.arrears_after)))
     pop = pop.join(sold, "baseloanid", "left_anti")
-    keyed = pop.select("baseloanid", F.to_json(F.struct(*TAPE_COLUMNS)).alias("row"))
+    keyed = pop.select(
+        "baseloanid",
+        "loanid",
+        F.unix_date("date").alias("day"),
+        F.xxhash64(F.to_json(F.struct(*TAPE_COLUMNS))).alias("version"),
+        loan_type_by_index().alias("loan_type"),
+        arrears_bucket().alias("bucket"),
+        "balance",
+        "arrears",
+    )
     deltas = keyed.groupBy("baseloanid").applyInPandasWithState(
         _update, DELTA, STATE, "append", GroupStateTimeout.NoTimeout
     )
