@@ -1,9 +1,10 @@
 """Scoring texts by how often their words occur in the training texts.
 
 Every batch of documents lists its distinct words once, with the documents that
-hold them.  The lists are dealt out by the words' hashes, so that each word is
-counted in one place, and then go back to their batch to score its documents.
-Lists travel as packed arrays, not as a row for each word.
+hold them.  Only the words and their counts are dealt out by hash, so that each
+word is counted in one place; the totals then go back to their batch to score its
+documents.  However many documents hold a word, its place gets one number from
+each batch.  Lists travel as packed arrays, not as a row for each word.
 """
 
 from __future__ import annotations
@@ -18,10 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from loanbook.runtime import cut_lineage
+from loanbook.runtime import cut_lineage, work_folder
 
 SMOOTHING = 0.1
-_END = b" "  # no word holds a space
 SHARD_BYTES = 32_000_000  # of text for each place that counts words
 # How often learned texts have a word; how many documents of the batch hold it.
 _WORD = np.dtype([("hash", "<u8"), ("n", "<u4"), ("documents", "<u4")])
@@ -31,8 +31,8 @@ _TIMES = np.dtype([("times", "<i8"), ("documents", "<u4")])
 
 def _word_lists(shards: int):
     """From ``row``, ``learned`` and ``text``: the distinct words of each batch and the
-    documents that hold them, in ``shards`` parts by hash.  All documents hold
-    the end of a text.  The first part also has the documents' ``rows``."""
+    documents that hold them, in ``shards`` parts by hash.  The first part also
+    has the documents' ``rows``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
@@ -40,11 +40,10 @@ def _word_lists(shards: int):
                 continue
             ids: dict[bytes, int] = defaultdict()
             ids.default_factory = ids.__len__
-            end = ids[_END]
             found = []
             for place, text in enumerate(batch.column("text")):
                 own = np.fromiter(map(ids.__getitem__, (text.as_py() or b"").lower().split()), np.int64)
-                found.append(np.append(own, end) << 32 | place)
+                found.append(own << 32 | place)
             hashes = np.fromiter(map(xxh64_intdigest, ids), np.uint64, len(ids))
             order = np.argsort(hashes)
             rank = np.empty(len(ids), np.int64)
@@ -56,11 +55,12 @@ def _word_lists(shards: int):
             learned = batch.column("learned").to_numpy(zero_copy_only=False).astype(bool)
             words = np.empty(len(ids), _WORD)
             words["hash"] = hashes[order]
-            words["documents"] = np.bincount(pairs >> 32)
-            words["n"] = np.bincount(pairs >> 32, counts * learned[held["place"]])
+            words["documents"] = np.bincount(pairs >> 32, minlength=len(ids))
+            words["n"] = np.bincount(pairs >> 32, counts * learned[held["place"]], len(ids))
             stops = np.searchsorted(words["hash"], [(i << 64) // shards for i in range(1, shards)])
             held_stops = np.r_[0, np.cumsum(words["documents"], dtype=np.int64)][stops]
-            parts = [(i, w, h) for i, (w, h) in enumerate(zip(np.split(words, stops), np.split(held, held_stops))) if len(w)]
+            split = enumerate(zip(np.split(words, stops), np.split(held, held_stops)))
+            parts = [(i, w, h) for i, (w, h) in split if len(w) or i == 0]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([TaskContext.get().partitionId() << 24 | number] * len(parts), pa.int64()),
@@ -90,20 +90,21 @@ def _count_words(table: pa.Table) -> pa.Table:
     return pa.table(
         {
             "batch": table["batch"],
+            "shard": table["shard"],
             "times": pa.array(sent, pa.binary()),
-            "held": table["held"],
-            "rows": table["rows"],
             "tokens": pa.array([int(times.sum()), *rest]),
             "words": pa.array([int((times > 0).sum()), *rest]),
         }
     )
 
 
-def _sums(table: pa.Table) -> pa.Table:
-    """Sums over the words of each document of one batch."""
-    rows = np.frombuffer(b"".join(table["rows"].to_pylist()), np.int64)
+def _sums(lists: pa.Table, counted: pa.Table) -> pa.Table:
+    """Sums over the words of each document of one batch, from its lists and the
+    totals of their words."""
+    lists, counted = lists.sort_by("shard"), counted.sort_by("shard")
+    rows = np.frombuffer(b"".join(lists["rows"].to_pylist()), np.int64)
     sums = np.zeros((3, len(rows)))
-    for words, held in zip(table["times"], table["held"]):
+    for words, held in zip(counted["times"], lists["held"], strict=True):
         words, held = np.frombuffer(words.as_buffer(), _TIMES), np.frombuffer(held.as_buffer(), _HELD)
         logs = np.repeat(np.log10(words["times"] + SMOOTHING), words["documents"])
         known = np.repeat(words["times"] > 0, words["documents"])
@@ -116,8 +117,8 @@ def _sums(table: pa.Table) -> pa.Table:
             "n_tokens": sums[0].astype(np.int64),
             "n_known": sums[1].astype(np.int64),
             "log_counts": sums[2],
-            "tokens": [sum(table["tokens"].to_pylist()), *rest],
-            "words": [sum(table["words"].to_pylist()), *rest],
+            "tokens": [sum(counted["tokens"].to_pylist()), *rest],
+            "words": [sum(counted["words"].to_pylist()), *rest],
         }
     )
 
@@ -134,26 +135,40 @@ def with_word_scores(docs: DataFrame, learned: Column, text: str = "text") -> Da
     """
     row = F.xxhash64("doc_id", text)
     given = docs.select(row.alias("row"), learned.alias("learned"), F.col(text).cast("binary").alias("text"))
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    lists = given.mapInArrow(_word_lists(1 + size // SHARD_BYTES), "batch long, shard int, words binary, held binary, rows binary")
-    counted = lists.groupBy("shard").applyInArrow(
-        _count_words, "batch long, times binary, held binary, rows binary, tokens long, words long"
+    size, ends = docs.agg(F.sum(F.octet_length(text)), F.count_if(learned)).first()
+    lists = given.mapInArrow(
+        _word_lists(1 + (size or 0) // SHARD_BYTES), "batch long, shard int, words binary, held binary, rows binary"
+    )
+    saved = work_folder(docs.sparkSession, "word-lists")
+    lists.write.option("compression", "zstd").parquet(saved)
+    lists = docs.sparkSession.read.parquet(saved)
+    counted = (
+        lists.select("batch", "shard", "words")
+        .groupBy("shard")
+        .applyInArrow(_count_words, "batch long, shard int, times binary, tokens long, words long")
     )
     sums = cut_lineage(
-        counted.groupBy("batch").applyInArrow(
-            _sums, "row long, n_tokens long, n_known long, log_counts double, tokens long, words long"
-        )
+        lists.select("batch", "shard", "held", "rows")
+        .groupBy("batch")
+        .cogroup(counted.groupBy("batch"))
+        .applyInArrow(_sums, "row long, n_tokens long, n_known long, log_counts double, tokens long, words long")
     )
-    tokens, words = sums.agg(F.sum("tokens"), F.sum("words")).first()
-    share = np.log10((tokens or 0) + SMOOTHING * ((words or 0) + 1))
-    scores = sums.groupBy(F.col("row").alias("_row")).agg(*(F.first(c).alias(c) for c in ("n_tokens", "n_known", "log_counts")))
+    tokens, words = (n or 0 for n in sums.agg(F.sum("tokens"), F.sum("words")).first())
+    tokens, words = tokens + ends, words + (ends > 0)  # the end of a text is a token too
+    share = np.log10(tokens + SMOOTHING * (words + 1))
+    with_end = {
+        "n_tokens": F.first("n_tokens") + 1,
+        "n_known": F.first("n_known") + int(ends > 0),
+        "log_counts": F.first("log_counts") + float(np.log10(ends + SMOOTHING)),
+    }
+    scores = sums.groupBy(F.col("row").alias("_row")).agg(*(value.alias(name) for name, value in with_end.items()))
     return (
         docs.drop("n_tokens", "n_known", "train_tokens", "base_score")
         .withColumn("_key", row)
         .join(scores, F.col("_key") == F.col("_row"), "left")
         .withColumns(
             {
-                "train_tokens": F.lit(tokens or 0).cast("long"),
+                "train_tokens": F.lit(tokens).cast("long"),
                 "base_score": F.col("log_counts") - F.col("n_tokens") * F.lit(float(share)),
             }
         )
