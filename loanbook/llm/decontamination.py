@@ -5,6 +5,9 @@ grams is its fingerprint.  Equal runs have equal fingerprints, so every shared
 run of ten words or more is found by joining the fingerprints of documents
 with those of the benchmark.  A hit is then extended to its run of ten words,
 which has to be equal as a whole.
+
+A small benchmark is sent to every task, which then looks its fingerprints up as
+it reads the documents.  A larger one is joined by Spark.
 """
 
 from __future__ import annotations
@@ -128,22 +131,6 @@ class BenchmarkIndex:
             yield end - first, [p - first for p in sorted(hits.get(t, ()))], sorted(found.get(t, ()))
 
 
-def _blocks(benchmark: DataFrame, text: str, block_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
-    """The benchmark's items in blocks of about ``block_bytes`` of text, read
-    one partition at a time."""
-    rows = benchmark.select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("null")), F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    )
-    block, size = [], 0
-    for item, body in rows.toLocalIterator():
-        block.append((item, bytes(body)))
-        size += len(body)
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    yield block
-
-
 _worker: dict[int, BenchmarkIndex] = {}
 
 
@@ -169,34 +156,119 @@ def _searcher(block: list[tuple[str, bytes]], spark):
     return search
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From ``item`` and ``body``: every window of the benchmark's items."""
+    for batch in batches:
+        for item, body in zip(batch.column("item").to_pylist(), batch.column("body").to_pylist()):
+            words = Words([body])
+            if size := min(WINDOW, len(words.hashes)):
+                prints = fingerprints(words.hashes, size)
+                windows = [words.joined(at, size) for at in range(len(prints))]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([size] * len(prints), pa.int32()),
+                        pa.array(prints.view(np.int64)),
+                        pa.array(windows, pa.binary()),
+                        pa.array([item] * len(prints), pa.string()),
+                    ],
+                    names=["size", "print", "window", "item"],
+                )
+
+
+def _text_prints(sizes: list[int]):
+    """From ``key`` and ``body``: the different fingerprints of each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                words = Words(part.column("body").to_pylist())
+                spans = list(zip(words.bounds.tolist(), words.bounds[1:].tolist()))
+                for size in sizes:
+                    prints = [np.unique(fingerprints(words.hashes[a:b], size)).view(np.int64) for a, b in spans]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            part.column("key"),
+                            pa.array([size] * len(prints), pa.int32()),
+                            pa.array(prints, pa.list_(pa.int64())),
+                        ],
+                        names=["key", "size", "prints"],
+                    )
+
+    return run
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From ``key``, ``body`` and the fingerprints that its text shares with the
+    benchmark: the runs of words that have them."""
+    for batch in batches:
+        for key, body, shared in zip(*(batch.column(c).to_pylist() for c in ("key", "body", "shared"))):
+            words = Words([body])
+            for size in {s["size"] for s in shared}:
+                known = np.array([s["print"] for s in shared if s["size"] == size], np.int64)
+                at = np.flatnonzero(np.isin(fingerprints(words.hashes, size).view(np.int64), known))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([key] * len(at), pa.binary()),
+                        pa.array(at, pa.int32()),
+                        pa.array([size] * len(at), pa.int32()),
+                        pa.array([words.joined(i, size) for i in at.tolist()], pa.binary()),
+                    ],
+                    names=["key", "at", "size", "window"],
+                )
+
+
+def _joined_hits(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """``hits`` and ``items`` of each text (``key``, ``body``) that holds windows of
+    the benchmark (``item``, ``body``).  Texts with equal keys are one text."""
+    windows = cut_lineage(items.mapInArrow(_windows, "size int, print long, window binary, item string").distinct())
+    sizes = [r["size"] for r in windows.select("size").distinct().collect()]  # at most WINDOW numbers
+    prints = texts.mapInArrow(_text_prints(sizes), "key binary, size int, prints array<long>")
+    shared = (
+        prints.select("key", "size", F.explode("prints").alias("print"))
+        .join(windows.select("size", "print").distinct(), ["size", "print"], "left_semi")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("size", "print")).alias("shared"))
+    )
+    runs = texts.join(shared, "key").dropDuplicates(["key"]).mapInArrow(_runs, "key binary, at int, size int, window binary")
+    places = F.transform("runs", lambda run: F.sequence(run["at"], run["at"] + run["size"] - 1))
+    return (
+        runs.join(windows.drop("print"), ["size", "window"])
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("at", "size")).alias("runs"), F.array_sort(F.collect_set("item")).alias("items"))
+        .select("key", F.array_sort(F.array_distinct(F.flatten(places))).alias("hits"), "items")
+    )
+
+
 def with_benchmark_hits(
-    docs: DataFrame, benchmark: DataFrame, text: str = "text", block_bytes: int = 8_000_000
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", broadcast_bytes: int = 8_000_000
 ) -> DataFrame:
     """Adds ``benchmark_hits`` to every row of ``docs``: a struct of n_words,
     ``hits`` (positions of the words inside a benchmark window) and ``items``
     (the ids of the items with such windows, sorted as strings).
 
-    The benchmark is a stated query set: it is searched in blocks of at most
-    about ``block_bytes``, which bounds what a task holds.  Between blocks the
-    rows are saved in the checkpoint folder.  Null texts and empty ones have no
-    words; with an empty benchmark nothing is hit.  Items that share an id
-    count as one, and a null id reads ``null``.
+    A benchmark of at most ``broadcast_bytes`` of text and ids is sent to all
+    tasks; the fingerprints of a larger one are joined with those of the documents
+    by shuffle.  Null texts and empty ones have no words; with an empty benchmark
+    nothing is hit.  Repeated rows are hit alike.  Items that share an id count as
+    one, and a null id reads ``null``.  A column named ``benchmark_hits`` is
+    replaced.
     """
-    result = docs
     body = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    for i, block in enumerate(_blocks(benchmark, text, block_bytes)):
-        found = _searcher(block, docs.sparkSession)(body)
-        if i == 0:
-            result = docs.withColumn("benchmark_hits", found)
-            continue
-        before, now = F.col("benchmark_hits"), F.col("_more_hits")
-        result = cut_lineage(result).withColumn("_more_hits", found)
-        result = result.withColumn(
-            "benchmark_hits",
-            F.struct(
-                before["n_words"].alias("n_words"),
-                F.array_union(before["hits"], now["hits"]).alias("hits"),
-                F.array_sort(F.array_union(before["items"], now["items"])).alias("items"),
-            ),
-        ).drop("_more_hits")
-    return result
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item"), body.alias("body"))
+    size = items.agg(F.sum(F.octet_length("item") + F.octet_length("body"))).first()[0] or 0
+    if size <= broadcast_bytes:
+        block = [(item, bytes(text)) for item, text in items.filter(F.octet_length("body") > 0).collect()]
+        return docs.withColumn("benchmark_hits", _searcher(block, docs.sparkSession)(body))
+    key = F.unhex(F.md5(body))
+    found = _joined_hits(docs.select(key.alias("key"), body.alias("body")), items)
+    found = found.select(F.col("key").alias("_text_key"), F.struct("hits", "items").alias("_found"))
+    words = _searcher([], docs.sparkSession)(body)  # counts them
+    hits = F.struct(
+        F.col("benchmark_hits")["n_words"].alias("n_words"),
+        F.coalesce(F.col("_found")["hits"], F.col("benchmark_hits")["hits"]).alias("hits"),
+        F.coalesce(F.col("_found")["items"], F.col("benchmark_hits")["items"]).alias("items"),
+    )
+    counted = docs.withColumns({"benchmark_hits": words, "_key": key})
+    joined = counted.join(found, F.col("_key") == F.col("_text_key"), "left")
+    return joined.withColumn("benchmark_hits", hits).drop("_key", "_text_key", "_found")
