@@ -41,8 +41,9 @@ def missing_months(tape: DataFrame) -> DataFrame:
 
 
 def sub_account_overlaps(curated: DataFrame) -> DataFrame:
-    """Base loans with two or more accounts reported on the same date."""
-    g = curated.groupBy("baseloanid", "date").agg(F.count_distinct("loanid").alias("n_accounts"))
+    """Base loans with two or more accounts reported on the same date.  The
+    curated tape has one row per account and date, so rows are counted."""
+    g = curated.groupBy("baseloanid", "date").agg(F.count("loanid").alias("n_accounts"))
     return g.filter(F.col("n_accounts") >= 2)
 
 

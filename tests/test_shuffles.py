@@ -7,7 +7,9 @@ import re
 
 from helpers import tape_row
 from loanbook.operators.curation import curated_tape
+from loanbook.plans import quality
 from loanbook.schemas import TAPE
+from loanbook.sources.tables import Book
 
 
 def plan(df) -> str:
@@ -37,3 +39,10 @@ def test_curation_shuffles_the_tape_once(spark):
     curated = curated_tape(spark.createDataFrame(rows, TAPE))
     assert sorted(r["baseloanid"] for r in curated.collect()) == [1, 4]
     assert shuffles(curated) == 1 and not compares_whole_rows(curated)
+
+
+def test_account_overlaps_need_no_shuffle_of_their_own(spark):
+    rows = [tape_row(1, "2023-01-31", sub) for sub in (0, 1, 1, 2)] + [tape_row(2, "2023-01-31")]
+    found = quality.sub_account_overlaps(curated_tape(spark.createDataFrame(rows, TAPE)))
+    assert [(r["baseloanid"], r["n_accounts"]) for r in found.collect()] == [(1, 3)]
+    assert shuffles(found) == 1
