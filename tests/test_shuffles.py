@@ -9,6 +9,7 @@ from helpers import tape_row
 from loanbook.operators.curation import curated_tape
 from loanbook.plans import quality
 from loanbook.schemas import TAPE
+from loanbook.sources.deliveries import upsert_tape
 from loanbook.sources.tables import Book
 
 
@@ -46,3 +47,12 @@ def test_account_overlaps_need_no_shuffle_of_their_own(spark):
     found = quality.sub_account_overlaps(curated_tape(spark.createDataFrame(rows, TAPE)))
     assert [(r["baseloanid"], r["n_accounts"]) for r in found.collect()] == [(1, 3)]
     assert shuffles(found) == 1
+
+
+def test_merge_does_not_sort_the_tape(spark):
+    old = [tape_row(n, day, balance=1) for n in (1, 1, 2) for day in ("2023-01-31", "2023-02-28")]
+    new = [tape_row(1, "2023-02-28", balance=2), tape_row(3, "2023-02-28", balance=2)]
+    merged = upsert_tape(spark.createDataFrame(old, TAPE), spark.createDataFrame(new, TAPE))
+    found = sorted((r["baseloanid"], r["date"].month, int(r["balance"])) for r in merged.collect())
+    assert found == [(1, 1, 1), (1, 1, 1), (1, 2, 2), (2, 1, 1), (2, 2, 1), (3, 2, 2)]
+    assert "SortMergeJoin" not in plan(merged)
