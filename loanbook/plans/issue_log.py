@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from loanbook import config as C
 from loanbook.functions.codes import code
-from loanbook.operators.curation import curated_tape
+from loanbook.operators.curation import curated_tape, row_version
 from loanbook.plans.quality import balance_continuity_breaks, missing_months
-from loanbook.schemas import TAPE_COLUMNS
 
 KEY = ["check", "loanid", "date"]
 
@@ -18,18 +17,20 @@ def account_issues(tape: DataFrame) -> DataFrame:
     """One row per check that an account fails on a date: check, loanid, date.
 
     Repeats, restatements and all checks of single rows come from one aggregate
-    per account and month, which combines repeated rows first.
+    per account and month.  Rows are checked and hashed where they are read, so
+    only their keys, hashes and failures are shuffled.
     """
     closure, rate = code("closure_type"), code("intratetype")
     fails = {f"null_{c}": F.col(c).isNull() for c in ("balance", "arrears", "dpd", "closure_type")} | {
         "unknown_closure_type": closure.isNotNull() & ~closure.isin(*C.KNOWN_CLOSURE_CODES),
         "unknown_rate_type": rate.isNotNull() & ~rate.isin(*C.KNOWN_RATE_TYPES),
     }
-    versions = tape.groupBy(*TAPE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    keys = versions.groupBy("loanid", "date").agg(
-        (F.sum("copies") > 1).alias("duplicate_key"),
-        (F.count(F.lit(1)) > 1).alias("conflicting_key"),
-        *[F.bool_or(failed).alias(name) for name, failed in fails.items()],
+    checked = [F.coalesce(failed, F.lit(False)).alias(name) for name, failed in fails.items()]
+    rows = tape.select("loanid", "date", row_version().alias("version"), *checked).repartition("loanid")
+    keys = rows.groupBy("loanid", "date").agg(
+        (F.count(F.lit(1)) > 1).alias("duplicate_key"),
+        (F.min("version") != F.max("version")).alias("conflicting_key"),
+        *[F.bool_or(name).alias(name) for name in fails],
     )
     names = ["duplicate_key", "conflicting_key", *fails]
     failed = F.array_compact(F.array(*[F.when(F.col(n), F.lit(n)) for n in names]))

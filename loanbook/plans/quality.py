@@ -31,9 +31,10 @@ def missing_months(tape: DataFrame) -> DataFrame:
 
     Between two consecutive distinct dates of an account no other date
     exists, so every month end strictly between them is missing; the gaps
-    come from a lag over the account's distinct dates, with no join.
+    come from a lag over the account's distinct dates, with no join and one
+    shuffle of the three key columns.
     """
-    dates = tape.select("baseloanid", "loanid", "date").distinct()
+    dates = tape.select("baseloanid", "loanid", "date").repartition("baseloanid").distinct()
     first, last = _gap()
     gaps = dates.select("loanid", first.alias("_first"), last.alias("_last")).filter("_first <= _last")
     months = gaps.select("loanid", F.explode(F.sequence("_first", "_last")).alias("_mi"))

@@ -7,7 +7,7 @@ import re
 
 from helpers import tape_row
 from loanbook.operators.curation import curated_tape
-from loanbook.plans import quality
+from loanbook.plans import issue_log, quality
 from loanbook.schemas import TAPE
 from loanbook.sources.deliveries import upsert_tape
 from loanbook.sources.tables import Book
@@ -56,3 +56,11 @@ def test_merge_does_not_sort_the_tape(spark):
     found = sorted((r["baseloanid"], r["date"].month, int(r["balance"])) for r in merged.collect())
     assert found == [(1, 1, 1), (1, 1, 1), (1, 2, 2), (2, 1, 1), (2, 2, 1), (3, 2, 2)]
     assert "SortMergeJoin" not in plan(merged)
+
+
+def test_issues_are_found_without_comparing_whole_rows(spark):
+    rows = [tape_row(1, "2023-01-31"), tape_row(1, "2023-01-31"), tape_row(2, "2023-01-31"), tape_row(2, "2023-01-31", dpd=None)]
+    issues = issue_log.account_issues(spark.createDataFrame(rows, TAPE))
+    found = sorted((r["check"], int(r["loanid"][14:26])) for r in issues.collect())
+    assert found == [("conflicting_key", 2), ("duplicate_key", 1), ("duplicate_key", 2), ("null_dpd", 2)]
+    assert not compares_whole_rows(issues)
