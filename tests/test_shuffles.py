@@ -4,10 +4,11 @@ are checked together with the plans that make them."""
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
-from helpers import tape_row
+from helpers import tape_row, write_book
 from loanbook.operators.curation import curated_tape
-from loanbook.plans import issue_log, quality
+from loanbook.plans import extracts, issue_log, quality
 from loanbook.schemas import TAPE
 from loanbook.sources.deliveries import upsert_tape
 from loanbook.sources.tables import Book
@@ -64,3 +65,11 @@ def test_issues_are_found_without_comparing_whole_rows(spark):
     found = sorted((r["check"], int(r["loanid"][14:26])) for r in issues.collect())
     assert found == [("conflicting_key", 2), ("duplicate_key", 1), ("duplicate_key", 2), ("null_dpd", 2)]
     assert not compares_whole_rows(issues)
+
+
+def test_report_pack_compresses_its_text(spark, scratch):
+    book = Book(spark, write_book(spark, f"{scratch}/b", [tape_row(1, "2023-01-31"), tape_row(1, "2023-02-28")]))
+    extracts.write_report_pack(book, f"{scratch}/pack")
+    files = [f.name for f in Path(scratch, "pack/payment_history_extract").glob("part-*")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
+    assert extracts.read_report(spark, f"{scratch}/pack", "payment_history_extract").count() == 2
