@@ -3,45 +3,46 @@
 Rows may arrive in any order and months may arrive late.  A late row can
 change another row's charge-off balance (it becomes that row's previous
 row) and can turn a key into a conflicting restatement, which curation
-drops.  So the stream keeps, per base loan, the few typed values that the
-summary needs of each account-month (``applyInPandasWithState``).  When rows
-arrive, only their months and the months that follow them in their accounts
-are worked out anew.  The stream emits what changed in each summary cell:
-``+1``/``-1`` loans and signed sums with counts of non-NULL terms, so SQL's
-NULL rules survive the merge.
+drops.  So the stream keeps the few values that the summary needs of each tape
+row, as a table in its checkpoint folder.  Each batch adds its rows to that
+table, and the base loans that they belong to are worked out with and without
+them.  The difference is what changed in each summary cell: ``+1``/``-1`` loans
+and signed sums with counts of non-NULL terms, so SQL's NULL rules survive the
+merge.
 
 The contributions of different base loans are independent, so the summary
-is the sum of all deltas.  ``foreachBatch`` adds each batch's deltas to the
-previous summary version and writes version ``batch_id``: a batch replayed
-after a failure rewrites the same version from the same inputs, so a restart
-never double counts.  The summary has one row per month, loan type and bucket,
-so each merge is small however large the book is.
+is the sum of all changes.  Each task adds up those of its loans, and
+``foreachBatch`` adds them to the previous summary version and writes version
+``batch_id``.  A batch replayed after a failure rewrites the same versions of
+both tables from the same inputs, so a restart never double counts.  The summary
+has one row per month, loan type and bucket, so each merge is small however
+large the book is.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
-from typing import NamedTuple
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loanbook import config as C
 from loanbook.functions.codes import arrears_bucket, loan_type_by_index
-from loanbook.operators.curation import excluded_loans
-from loanbook.schemas import MONEY, SUM, TAPE, TAPE_COLUMNS
+from loanbook.operators.curation import excluded_loans, row_version
+from loanbook.schemas import SUM, TAPE
 
 KEPT_VERSIONS = 10  # a reader of a version has that many batches to finish
+# Every so many batches the kept rows are written anew in one piece, so that a
+# batch reads few folders.  The last such piece is always among the kept versions.
+WHOLE_EVERY = KEPT_VERSIONS - 1
 KEYS = ["date", "loan_type", "bucket"]
-DELTA = T.StructType(
+SUMMARY = T.StructType(
     [
         T.StructField("date", T.DateType()),
         T.StructField("loan_type", T.StringType()),
@@ -53,156 +54,152 @@ DELTA = T.StructType(
         T.StructField("d_charge_off_n", T.LongType()),
         T.StructField("d_arrears", SUM),
         T.StructField("d_arrears_n", T.LongType()),
+        T.StructField("version", T.LongType()),
     ]
 )
-MEASURES = [f.name for f in DELTA.fields[3:]]
-
-
-class Month(NamedTuple):
-    """What the summary needs of one account-month.  ``version`` is a hash of
-    the whole tape row; it is None once rows of the month have disagreed."""
-
-    version: int | None
-    loan_type: str
-    bucket: str
-    balance: Decimal | None
-    arrears: Decimal | None
-
-
-# One entry per account-month in each list; ``day`` counts from 1970-01-01.
-STATE = T.StructType(
-    [
-        T.StructField(name, T.ArrayType(kind))
-        for name, kind in [
-            ("loanid", T.StringType()),
-            ("day", T.IntegerType()),
-            ("version", T.LongType()),
-            ("loan_type", T.StringType()),
-            ("bucket", T.StringType()),
-            ("balance", MONEY),
-            ("arrears", MONEY),
-        ]
-    ]
-)
-ROW = [f.name for f in STATE.fields]
-
-
-class LoanHistory:
-    """The account-months of one base loan."""
-
-    def __init__(self, rows: Iterable[tuple] = ()):
-        self.accounts: dict[str, dict[int, Month]] = defaultdict(dict)
-        for loanid, day, *month in rows:
-            self.accounts[loanid][day] = Month(*month)
-        self._order_days()
-
-    def _order_days(self) -> None:
-        """Lists the days of each account that curation keeps."""
-        self.days = {a: sorted(d for d, m in months.items() if m.version is not None) for a, months in self.accounts.items()}
-
-    def rows(self) -> list[tuple]:
-        return [(loanid, day, *month) for loanid, months in self.accounts.items() for day, month in months.items()]
-
-    def add(self, rows: Iterable[tuple]) -> set[int]:
-        """Takes in tape rows; returns the days whose summary may change."""
-        changed = set()
-        for loanid, day, *values in rows:
-            month, known = Month(*values), self.accounts[loanid].get(day)
-            if known is None:
-                self.accounts[loanid][day] = month
-            elif known.version in (None, month.version):
+MEASURES = [f.name for f in SUMMARY.fields[3:-1]]
+
+# What the summary needs of a tape row.  ``day`` counts from 1970-01-01, ``hash``
+# is one of the whole row and money is in cents.  ``arrived`` tells the rows of
+# the batch that wrote a version from older ones.
+ROW = ["loanid", "day", "hash", "loan_type", "bucket", "balance", "arrears"]
+KEPT_ROWS = """baseloanid bigint, arrived boolean, loanid string, day int, hash bigint,
+    loan_type string, bucket string, balance bigint, arrears bigint, version bigint"""
+
+
+def _add(accounts: dict[str, dict[int, tuple]], rows: Iterable[tuple]) -> None:
+    """Adds rows to a loan's months by account and day.  The hash of a month is
+    None once its rows have disagreed."""
+    for row in rows:
+        months = accounts.setdefault(row[0], {})
+        known = months.setdefault(row[1], row)
+        if known[2] != row[2] and known[2] is not None:
+            months[row[1]] = (*row[:2], None, *row[3:])
+
+
+def _cells(accounts: dict[str, dict[int, tuple]]) -> dict[tuple, list]:
+    """A loan's part of each summary cell.  A charged-off month counts with the
+    account's exposure in the month before it."""
+    cells: dict[tuple, list] = {}
+    for months in accounts.values():
+        exposure = None
+        for day in sorted(months):
+            _, _, version, loan_type, bucket, balance, arrears = months[day]
+            if version is None:
                 continue
-            else:
-                self.accounts[loanid][day] = known._replace(version=None)
-            changed.add((loanid, day))
-        self._order_days()
-        touched = {day for _, day in changed}
-        for loanid, day in changed:  # the month after it has a new previous month
-            days = self.days[loanid]
-            touched.update(days[bisect_right(days, day) :][:1])
-        return touched
-
-    def _charge_off(self, loanid: str, day: int) -> Decimal | None:
-        """The account's exposure in the month before a charge-off, else 0."""
-        if self.accounts[loanid][day].bucket != C.STATE_CHARGED_OFF:
-            return Decimal(0)
-        days = self.days[loanid]
-        at = bisect_left(days, day)
-        before = self.accounts[loanid][days[at - 1]] if at else None
-        if before is None or before.balance is None or before.arrears is None:
-            return None
-        return before.balance + before.arrears
-
-    def cells(self, days: set[int]) -> dict[tuple, list]:
-        """The loan's part of each summary cell of these days."""
-        cells: dict[tuple, list] = {}
-        for loanid, months in self.accounts.items():
-            for day in days & months.keys():
-                month = months[day]
-                if month.version is None:
-                    continue
-                cell = cells.setdefault((day, month.loan_type, month.bucket), [1, *[Decimal(0), 0] * 3])
-                for i, value in enumerate((month.balance, self._charge_off(loanid, day), month.arrears)):
-                    if value is not None:
-                        cell[2 * i + 1] += value
-                        cell[2 * i + 2] += 1
-        return cells
-
-
-def changes(known: list[tuple], arrived: Iterable[tuple]) -> tuple[list[tuple], list[tuple]]:
+            cell = cells.setdefault((day, loan_type, bucket), [1, 0, 0, 0, 0, 0, 0])
+            charge_off = exposure if bucket == C.STATE_CHARGED_OFF else 0
+            if balance is not None:
+                cell[1] += balance
+                cell[2] += 1
+            if charge_off is not None:
+                cell[3] += charge_off
+                cell[4] += 1
+            if arrears is not None:
+                cell[5] += arrears
+                cell[6] += 1
+            exposure = None if balance is None or arrears is None else balance + arrears
+    return cells
+
+
+def changes(known: Iterable[tuple], arrived: Iterable[tuple]) -> tuple[list[tuple], list[tuple]]:
     """A loan's account-months after some rows arrived, and what that changes in
     the summary cells."""
-    before, after = LoanHistory(known), LoanHistory(known)
-    days = after.add(arrived)
-    old, new = before.cells(days), after.cells(days)
-    zero = [0, *[Decimal(0), 0] * 3]
+    accounts: dict[str, dict[int, tuple]] = {}
+    _add(accounts, known)
+    old = _cells(accounts)
+    _add(accounts, arrived)
+    new = _cells(accounts)
     deltas = []
-    for key in old.keys() | new.keys():
-        delta = [y - x for x, y in zip(old.get(key, zero), new.get(key, zero))]
+    for key in old.keys() | new.keys() if old else new:
+        delta = new.get(key, [0] * len(MEASURES))
+        if key in old:
+            delta = [y - x for x, y in zip(old[key], delta)]
         if any(delta):
-            deltas.append((dt.date(1970, 1, 1) + dt.timedelta(key[0]), *key[1:], *delta))
-    return after.rows() if days else known, deltas
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = list(zip(*state.get)) if state.exists else []
-    arrived = [row for pdf in batches for row in pdf[ROW].itertuples(index=False, name=None)]
-    months, deltas = changes(known, arrived)
-    if months is not known:
-        state.update(tuple(map(list, zip(*months))))
-    if deltas:
-        yield pd.DataFrame(deltas, columns=[f.name for f in DELTA.fields])
-
-
-def summary_schema() -> T.StructType:
-    return T.StructType(list(DELTA.fields) + [T.StructField("version", T.LongType())])
-
-
-def _read_versions(spark: SparkSession, summary_dir: str) -> DataFrame:
+            deltas.append((*key, *delta))
+    return [month for months in accounts.values() for month in months.values()], deltas
+
+
+def _loans(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[tuple], list[tuple]]]:
+    """The known and the arrived rows of each base loan; its rows lie together."""
+    columns = (b.to_pandas(integer_object_nulls=True) for b in batches)
+    rows = (row for pdf in columns for row in zip(*(pdf[c].tolist() for c in ["baseloanid", "arrived", *ROW])))
+    for _, loan in groupby(rows, itemgetter(0)):
+        split: tuple[list[tuple], list[tuple]] = ([], [])
+        for row in loan:
+            split[row[1]].append(row[2:])
+        yield split
+
+
+def _summed_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the arrived rows of a task's loans change, one row per summary cell."""
+    cells: dict[tuple, list] = {}
+    for known, arrived in _loans(batches):
+        for delta in changes(known, arrived)[1]:
+            cell = cells.get(delta[:3])
+            cells[delta[:3]] = [x + y for x, y in zip(cell, delta[3:])] if cell else delta[3:]
+    columns = list(zip(*((*key, *map(Decimal, cell)) for key, cell in cells.items()))) or [()] * (3 + len(MEASURES))
+    types = [pa.int32(), pa.string(), pa.string()] + [pa.decimal128(38, 0)] * len(MEASURES)
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["day", *KEYS[1:], *MEASURES])
+
+
+def batch_changes(rows: DataFrame) -> DataFrame:
+    """What the arrived among the kept ``rows`` change in the summary.
+
+    One shuffle, by base loan; loans without arrived rows are passed over."""
+    touched = F.max("arrived").over(Window.partitionBy("baseloanid"))
+    loans = rows.select("baseloanid", "arrived", *ROW).withColumn("_touched", touched).filter("_touched").drop("_touched")
+    sums = ", ".join(f"{m} decimal(38,0)" for m in MEASURES)
+    found = loans.mapInArrow(_summed_changes, f"day int, loan_type string, bucket string, {sums}")
+    money = {m for m in MEASURES if isinstance(SUMMARY[m].dataType, T.DecimalType)}
+    values = [(F.col(m) * F.lit(Decimal("0.01")) if m in money else F.col(m)).cast(SUMMARY[m].dataType).alias(m) for m in MEASURES]
+    return found.select(F.date_from_unix_date("day").alias("date"), *KEYS[1:], *values)
+
+
+def _read_versions(spark: SparkSession, folder: str, schema: T.StructType | str = SUMMARY) -> DataFrame:
     try:
-        return spark.read.schema(summary_schema()).parquet(summary_dir)
+        return spark.read.schema(schema).parquet(folder)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], summary_schema())
+            return spark.createDataFrame([], schema)
         raise
 
 
-def _merger(summary_dir: str):
+def _write_version(df: DataFrame, folder: str, version: int) -> None:
+    df.withColumn("version", F.lit(version).cast("long")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("version").parquet(folder)
+
+
+def _keep_rows(batch: DataFrame, batch_id: int, rows_dir: str) -> DataFrame:
+    """Adds the batch to the kept rows and returns them all."""
+    spark, version = batch.sparkSession, F.col("version")
+    added = batch.withColumn("arrived", F.lit(True))
+    if batch_id and batch_id % WHOLE_EVERY == 0:
+        older = _read_versions(spark, rows_dir, KEPT_ROWS).filter(version.between(batch_id - WHOLE_EVERY, batch_id - 1))
+        added = added.unionByName(older.drop("version").withColumn("arrived", F.lit(False)).distinct())
+    _write_version(added, rows_dir, batch_id)
+    kept = _read_versions(spark, rows_dir, KEPT_ROWS).filter(version.between(batch_id - batch_id % WHOLE_EVERY, batch_id))
+    return kept.withColumn("arrived", F.col("arrived") & (version == batch_id))
+
+
+def _merger(summary_dir: str, rows_dir: str):
     written: list[int] = []  # versions that this run wrote and has not removed
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        changed = batch_changes(_keep_rows(batch, batch_id, rows_dir))
         versions = _read_versions(spark, summary_dir).filter(F.col("version") < batch_id)
         last = versions.agg(F.max("version")).first()[0]
         previous = versions.filter(F.col("version") == F.lit(last)).drop("version")
-        combined = previous.unionByName(batch.select(*[f.name for f in DELTA.fields]))
-        merged = combined.groupBy(*KEYS).agg(*[F.sum(m).cast(DELTA[m].dataType).alias(m) for m in MEASURES])
-        merged.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("version").parquet(summary_dir)
+        merged = previous.unionByName(changed).groupBy(*KEYS)
+        sums = [F.sum(m).cast(SUMMARY[m].dataType).alias(m) for m in MEASURES]
+        _write_version(merged.agg(*sums), summary_dir, batch_id)
         written.append(batch_id)
         if len(written) > KEPT_VERSIONS:
-            _remove_version(spark, summary_dir, written.pop(0))
+            oldest = written.pop(0)
+            _remove_version(spark, summary_dir, oldest)
+            _remove_version(spark, rows_dir, oldest)
 
     return merge
 
@@ -226,25 +223,24 @@ def start_arrears_stream(
 
     ``rows`` is a streaming DataFrame of tape rows.  The population filters
     (product, reporting cut, sold loans) depend only on the key or the base
-    loan, so they run before the state.
+    loan, so they run before rows are kept.
     """
     sold = excluded_loans(exclusions, C.SOLD)
     pop = rows.filter((F.col("productid") == config.product) & (F.col("date") > F.lit(config.arrears_after)))
     pop = pop.join(sold, "baseloanid", "left_anti")
-    keyed = pop.select(
+    cents = lambda c: (F.col(c) * 100).cast("long").alias(c)
+    needed = pop.select(
         "baseloanid",
         "loanid",
         F.unix_date("date").alias("day"),
-        F.xxhash64(F.to_json(F.struct(*TAPE_COLUMNS))).alias("version"),
+        row_version().alias("hash"),
         loan_type_by_index().alias("loan_type"),
         arrears_bucket().alias("bucket"),
-        "balance",
-        "arrears",
-    )
-    deltas = keyed.groupBy("baseloanid").applyInPandasWithState(
-        _update, DELTA, STATE, "append", GroupStateTimeout.NoTimeout
+        cents("balance"),
+        cents("arrears"),
     )
-    writer = deltas.writeStream.foreachBatch(_merger(summary_dir)).option("checkpointLocation", checkpoint_dir)
+    merge = _merger(summary_dir, f"{checkpoint_dir}/kept_rows")
+    writer = needed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 

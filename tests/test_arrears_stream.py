@@ -9,7 +9,7 @@ from helpers import D, rows_equal, tape_row, write_book
 from loanbook import jobs
 from loanbook.runtime import work_folder
 from loanbook.schemas import TAPE
-from loanbook.streaming.arrears import KEPT_VERSIONS, changes, read_arrears_summary, start_arrears_stream, tape_row_stream
+from loanbook.streaming.arrears import KEPT_ROWS, KEPT_VERSIONS, batch_changes, changes, read_arrears_summary, start_arrears_stream, tape_row_stream
 
 
 def test_small_steps_add_up_to_one_large_step():
@@ -48,3 +48,13 @@ def test_stream_equals_the_batch_summary_and_drops_old_versions(spark):
     found = read_arrears_summary(spark, f"{folder}/summary").collect()
     assert found and rows_equal(found, jobs.arrears_summary(spark, folder).collect())
     assert spark.read.parquet(f"{folder}/summary").select("version").distinct().count() == KEPT_VERSIONS
+
+
+def test_tasks_add_up_the_changes_of_their_loans(spark):
+    """What a batch sends on grows with the summary, not with the loans."""
+    rows = [(n, True, f"a{n}", 18000, n, "PL", "Performing", 1050, None, 1) for n in range(500)]
+    rows += [(n, False, f"a{n}", 18000, n, "PL", "Performing", 1050, None, 0) for n in range(100, 900)]
+    found = batch_changes(spark.createDataFrame(rows, KEPT_ROWS)).collect()
+    assert len(found) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Loans 100 to 499 are repeats; the later ones have no new rows.
+    assert [sum(r[c] for r in found) for c in ("d_loans", "d_balance", "d_arrears_n")] == [100, D("1050.00"), 0]
