@@ -6,11 +6,13 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+from pyspark.sql.types import StructType
+
 from helpers import tape_row, write_book
 from loanbook.operators.curation import curated_tape
 from loanbook.plans import extracts, issue_log, quality
 from loanbook.schemas import TAPE
-from loanbook.sources.deliveries import upsert_tape
+from loanbook.sources.deliveries import delivered_keys, restated_delivery_rows, upsert_tape
 from loanbook.sources.tables import Book
 
 
@@ -59,6 +61,19 @@ def test_merge_does_not_sort_the_tape(spark):
     assert "SortMergeJoin" not in plan(merged)
 
 
+def test_only_delivered_keys_are_curated_to_find_restatements(spark):
+    old = [tape_row(n, "2023-01-31", balance=n) for n in (1, 2, 2, 3, 4)] + [tape_row(3, "2023-01-31", balance=9)]
+    new = [tape_row(n, "2023-01-31", balance=2) + ("f", n) for n in (1, 2, 3, 5)]
+    columns = [*TAPE.fields, *spark.createDataFrame([], "file_name string, line_no int").schema.fields]
+    winners = spark.createDataFrame(new, StructType(columns))
+    curated = curated_tape(delivered_keys(spark.createDataFrame(old, TAPE), winners))
+    assert sorted(r["baseloanid"] for r in curated.collect()) == [1, 2]
+    found = restated_delivery_rows(curated, winners)
+    assert [(r["line_no"], r["changed_columns"]) for r in found.collect()] == [(1, ["balance"])]
+    made = plan(curated)
+    assert made.index("Window") < made.index("LeftSemi")  # a plan lists inputs last
+
+
 def test_issues_are_found_without_comparing_whole_rows(spark):
     rows = [tape_row(1, "2023-01-31"), tape_row(1, "2023-01-31"), tape_row(2, "2023-01-31"), tape_row(2, "2023-01-31", dpd=None)]
     issues = issue_log.account_issues(spark.createDataFrame(rows, TAPE))
