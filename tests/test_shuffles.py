@@ -4,14 +4,18 @@ are checked together with the plans that make them."""
 from __future__ import annotations
 
 import re
+from collections import Counter
 from pathlib import Path
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from helpers import tape_row, write_book
+from loanbook import jobs
 from loanbook.operators.curation import curated_tape
 from loanbook.plans import extracts, issue_log, quality
-from loanbook.schemas import TAPE
+from loanbook.runtime import OPEN_FILES_CONF
+from loanbook.schemas import DELIVERIES, TAPE
 from loanbook.sources.deliveries import delivered_keys, restated_delivery_rows, upsert_tape
 from loanbook.sources.tables import Book
 
@@ -61,6 +65,28 @@ def test_merge_does_not_sort_the_tape(spark):
     assert "SortMergeJoin" not in plan(merged)
 
 
+def test_merged_tape_is_not_sorted_to_be_written(spark, scratch, monkeypatch):
+    """While the tape is written, a write into partitions has no sort in its plan."""
+    spark.sql(f"CREATE TABLE by_year (balance INT, year INT) USING parquet PARTITIONED BY (year) LOCATION '{scratch}/by_year'")
+    write, plans = DataFrameWriter.parquet, []
+
+    def watched(self, path, *args, **options):
+        plans.append(spark.sql("EXPLAIN INSERT INTO by_year SELECT 1, id FROM range(9)").first()[0])
+        write(self, path, *args, **options)
+
+    rows = [tape_row(n, day, balance=n) for n in (1, 1, 2) for day in ("2021-12-31", "2023-01-31")]
+    rows.append((None, *tape_row(3, "2023-01-31")[1:]))
+    book = write_book(spark, f"{scratch}/b", rows)
+    spark.createDataFrame([], DELIVERIES).write.parquet(f"{book}/tape_deliveries.parquet")
+    before = spark.conf.get(OPEN_FILES_CONF)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    merged = jobs.upsert_tape_deliveries(spark, book)
+    spark.sql("DROP TABLE by_year")
+    assert len(plans) == 1 and "Sort" not in plans[0]
+    assert spark.conf.get(OPEN_FILES_CONF) == before
+    assert Counter(tuple(r) for r in merged.collect()) == Counter(rows)
+
+
 def test_only_delivered_keys_are_curated_to_find_restatements(spark):
     old = [tape_row(n, "2023-01-31", balance=n) for n in (1, 2, 2, 3, 4)] + [tape_row(3, "2023-01-31", balance=9)]
     new = [tape_row(n, "2023-01-31", balance=2) + ("f", n) for n in (1, 2, 3, 5)]
