@@ -7,7 +7,7 @@ import re
 from collections import Counter
 from pathlib import Path
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from helpers import tape_row, write_book
@@ -114,3 +114,15 @@ def test_report_pack_compresses_its_text(spark, scratch):
     files = [f.name for f in Path(scratch, "pack/payment_history_extract").glob("part-*")]
     assert files and all(name.endswith(".csv.gz") for name in files)
     assert extracts.read_report(spark, f"{scratch}/pack", "payment_history_extract").count() == 2
+
+
+def test_report_pack_counts_rows_as_it_writes_them(spark, scratch, monkeypatch):
+    rows = [tape_row(1, "2023-01-31"), tape_row(1, "2023-01-31"), tape_row(1, "2023-02-28", intratedes="two\nlines")]  # text made up for the test
+    for name, tape in (("some", rows), ("none", [])):
+        book, pack = Book(spark, write_book(spark, f"{scratch}/{name}", tape)), f"{scratch}/{name}-pack"
+        with monkeypatch.context() as patched:
+            patched.setattr(extracts, "read_extract", None)  # the text is not read again
+            patched.setattr(DataFrame, "count", None)
+            counts = dict(extracts.write_report_pack(book, pack).collect())
+        assert counts == {report: extracts.read_report(spark, pack, report).count() for report in counts}
+        assert len(counts) == 12 and counts["payment_history_extract"] == len(tape)
