@@ -3,19 +3,21 @@ are checked together with the plans that make them."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections import Counter
 from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from helpers import tape_row, write_book
+from helpers import loan_id, tape_row, write_book
 from loanbook import jobs
 from loanbook.operators.curation import curated_tape
-from loanbook.plans import extracts, issue_log, quality
+from loanbook.plans import cash_flows, extracts, issue_log, quality
 from loanbook.runtime import OPEN_FILES_CONF
-from loanbook.schemas import DELIVERIES, TAPE
+from loanbook.schemas import DELIVERIES, STATIC, TAPE
 from loanbook.sources.deliveries import delivered_keys, restated_delivery_rows, upsert_tape
 from loanbook.sources.tables import Book
 
@@ -126,3 +128,24 @@ def test_report_pack_counts_rows_as_it_writes_them(spark, scratch, monkeypatch):
             counts = dict(extracts.write_report_pack(book, pack).collect())
         assert counts == {report: extracts.read_report(spark, pack, report).count() for report in counts}
         assert len(counts) == 12 and counts["payment_history_extract"] == len(tape)
+
+
+def test_backtest_moves_the_tape_once_for_rates_and_actual_figures(spark, scratch):
+    days = ["2022-04-30", "2022-05-31", "2022-06-30"]
+    rows = [tape_row(n, day, balance=100, arrears=n, oneoffpayment=n) for n in (1, 2, 2) for day in days]
+    rows += [(*row[:1], None, *row[2:]) for row in rows[:3]]  # rows without an account stay out
+    book = Book(spark, write_book(spark, f"{scratch}/b", rows))
+    static = spark.createDataFrame([(loan_id(n), dt.date(2025, 5, 31)) for n in (1, 2)], "loanid string, maturity_date date")
+    for field in STATIC.fields:
+        if field.name not in static.columns:
+            static = static.withColumn(field.name, F.lit(None).cast(field.dataType))
+    found = cash_flows.cash_flow_backtest(book, static)
+    months = {r["month_ahead"]: r for r in found.collect()}
+    assert sorted(months) == list(range(1, 13))
+    assert round(months[1]["opening_balance"], 6) == months[1]["actual_opening_balance"] == 200
+    assert [months[n]["actual_prepaid"] for n in (1, 2)] == [3, 0]
+    assert [months[n]["actual_opening_balance"] for n in (2, 3)] == [200, 0]
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    tape = [line for line in final.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
+    # The other two hold the twelve months from which the accounts are taken.
+    assert len(tape) == 3
